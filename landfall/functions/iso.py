@@ -45,9 +45,9 @@ def _parts(text: Column) -> dict[str, Column]:
     week = F.coalesce(_int(text, 8), _int(text, 11))
     weekday = F.coalesce(_int(text, 9), _int(text, 12), F.lit(1))
     calendar = F.try_to_date(
-        F.format_string("%04d-%02d-%02d", year, month, day), F.lit("yyyy-MM-dd")
+        F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd"
     )
-    jan4 = F.try_to_date(F.format_string("%04d-01-04", year), F.lit("yyyy-MM-dd"))
+    jan4 = F.try_to_date(F.format_string("%04d-01-04", year), "yyyy-MM-dd")
     week1_monday = F.date_sub(jan4, ((F.dayofweek(jan4) + 5) % 7))
     week_date = F.date_add(week1_monday, (week - 1) * 7 + (weekday - 1))
     date = (
@@ -100,11 +100,11 @@ def iso_to_instant(text: Column, require_zone: bool = False) -> Column:
 
 def iso_date(text: Column) -> Column:
     """A date from text that is exactly an ISO calendar date, extended or basic form."""
-    ext = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
-    basic = F.when(text.rlike(r"^\d{8}$"), F.try_to_date(text, F.lit("yyyyMMdd")))
+    ext = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    basic = F.when(text.rlike(r"^\d{8}$"), F.try_to_date(text, "yyyyMMdd"))
     return F.coalesce(ext, basic)
 
 
 def yyyymmdd_date(text: Column) -> Column:
     """A date from exactly eight digits forming a real calendar date, else null."""
-    return F.when(text.rlike(r"^\d{8}$"), F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(text.rlike(r"^\d{8}$"), F.try_to_date(text, "yyyyMMdd"))

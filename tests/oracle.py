@@ -32,6 +32,8 @@ def _norm(v):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
         return (v - _EPOCH) // dt.timedelta(microseconds=1)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         if set(v) == {"key", "value"} and isinstance(v["key"], list):
             v = dict(zip(v["key"], v["value"]))
@@ -40,8 +42,6 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
     return v
 
 
