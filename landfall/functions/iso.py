@@ -80,9 +80,31 @@ def _parts(text: Column) -> dict[str, Column]:
     }
 
 
+# The same shapes with field ranges built in, so one match settles everything but
+# the calendar (February 30th) and the length of ISO week 53.
+_MONTH, _DAY, _WEEK = r"(0[1-9]|1[0-2])", r"(0[1-9]|[12]\d|3[01])", r"(0[1-9]|[1-4]\d|5[0-3])"
+_HOUR, _SIXTY = r"([01]\d|2[0-3])", r"([0-5]\d)"
+CHECKED_PATTERN = (
+    rf"^(?:(\d{{4}})-{_MONTH}-{_DAY}|(\d{{4}}){_MONTH}{_DAY}|(\d{{4}})-W{_WEEK}(?:-([1-7]))?|(\d{{4}})W{_WEEK}([1-7])?)"
+    rf"(?:.{_HOUR}(?::?{_SIXTY}(?::?{_SIXTY}(?:[.,](\d+))?)?)?"
+    rf"(Z|([+-]){_HOUR}(?::?{_SIXTY}(?::?{_SIXTY}(?:\.(\d{{1,6}}))?)?)?)?)?$"
+)
+
+
 def is_iso_datetime(text: Column) -> Column:
-    """True when the text is an ISO-8601 date or date-time a strict reader accepts."""
-    return F.coalesce(_parts(text)["valid"], F.lit(False))
+    """True when the text is an ISO-8601 date or date-time a strict reader accepts.
+
+    One pattern checks the shape and the field ranges; the calendar date is
+    then checked by parsing the digits, and week 53 against its year.
+    """
+    shaped = text.rlike(CHECKED_PATTERN)
+    ymd = F.regexp_replace(text, CHECKED_PATTERN, "$1$2$3$4$5$6")
+    week_year = F.regexp_replace(text, CHECKED_PATTERN, "$7$10")
+    week = F.regexp_replace(text, CHECKED_PATTERN, "$8$11")
+    dec28 = F.try_to_date(F.concat(week_year, F.lit("1228")), "yyyyMMdd")
+    calendar_ok = (F.length(ymd) == 8) & F.try_to_date(ymd, "yyyyMMdd").isNotNull()
+    week_ok = (F.length(week) == 2) & ((week != "53") | (F.weekofyear(dec28) == 53))
+    return F.coalesce(shaped & (calendar_ok | week_ok), F.lit(False))
 
 
 def iso_to_instant(text: Column, require_zone: bool = False) -> Column:

@@ -56,6 +56,21 @@ def parse_body(body: Column) -> Column:
     return F.from_json(canonical_json(body), "variant")
 
 
+def text_kind(text: Column) -> Column:
+    """JSON kind of canonical JSON text, read from its first character in O(1)."""
+    first = F.substring(text, 1, 1)
+    return (
+        F.when(text.isNull(), F.lit("missing"))
+        .when(first == "{", F.lit("object"))
+        .when(first == "[", F.lit("array"))
+        .when(first == '"', F.lit("string"))
+        .when(first.isin("t", "f"), F.lit("boolean"))
+        .when(first == "n", F.lit("null"))
+        .when(text.rlike(r"^-?\d+$"), F.lit("int"))
+        .otherwise(F.lit("float"))
+    )
+
+
 def parse_text(text: Column) -> Column:
     """Variant of a JSON text column (request parameters, manifests)."""
     return F.from_json(canonical_json(F.encode(text, "UTF-8")), "variant")

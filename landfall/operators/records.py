@@ -90,9 +90,10 @@ def explode_records(parsed: DataFrame, doc: str = "doc") -> DataFrame:
             g.getField("array_path").alias("array_path"), i.alias("pos"), x.alias("record"))),
     ))
     keep = [c for c in parsed.columns if c not in (doc, "body")]
-    return parsed.select(*keep, F.explode(entries).alias("e")).select(
-        *keep, "e.array_path", F.col("e.pos").cast("int").alias("pos"), "e.record"
-    )
+    # explode_outer keeps the optimizer from pushing a copy of the array
+    # computation into an inferred non-empty filter.
+    exploded = parsed.select(*keep, F.explode_outer(entries).alias("e")).filter(F.col("e").isNotNull())
+    return exploded.select(*keep, "e.array_path", F.col("e.pos").cast("int").alias("pos"), "e.record")
 
 
 def _text_of(v: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from landfall.functions.json import parse_body
+from landfall.functions.json import canonical_json, text_kind
 
 PAGE_KEY = ("run_id", "data_domain", "course_id", "page_offset")
 
@@ -29,13 +29,34 @@ def successes(responses: DataFrame) -> DataFrame:
     return responses.filter(is_success() & F.col("body").isNotNull())
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one task per core.
+
+    Large inputs already arrive in many splits and are left alone; a small
+    input held in one file split is spread round-robin before parsing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def with_document(responses: DataFrame, name: str = "doc") -> DataFrame:
-    """Add the strictly parsed body as a variant column (null when unparseable)."""
-    return responses.withColumn(name, parse_body(F.col("body")))
+    """Add the strictly parsed body as a variant column (null when unparseable)
+    and its root kind as ``<name>_kind``, read from the canonical text."""
+    text = f"_{name}_text"
+    with_text = spread(responses).withColumn(text, canonical_json(F.col("body")))
+    parsed = F.struct(
+        F.from_json(F.col(text), "variant").alias(name), text_kind(F.col(text)).alias(f"{name}_kind")
+    )
+    # Produced by a generator, the document is computed exactly once: the
+    # optimizer cannot inline a generator's output into the many expressions
+    # that read it, as it may do with a projected column.
+    return with_text.select(*responses.columns, F.inline(F.array(parsed)))
 
 
 def parsed_successes(responses: DataFrame, name: str = "doc") -> DataFrame:
-    """2xx responses whose body parses as JSON, with the parsed document."""
+    """2xx responses whose body parses as JSON, with the parsed document and its root kind."""
     return with_document(successes(responses), name).filter(F.col(name).isNotNull())
 
 
