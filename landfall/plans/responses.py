@@ -111,17 +111,22 @@ def delivery_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return per_run.filter((F.col("repeated_rows") > 0) | (F.col("refetched_keys") > 0))
 
 
-def catalog_course_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The course key of every catalog record of the course-keyed vendors."""
+def course_key_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog records of the course-keyed vendors with their key and run, copies dropped."""
     rows = parsed_records(spark, folder).filter(
         (F.col("data_domain") == "course_catalog") & F.col("vendor").isin(*records.COURSE_KEY_FEEDS)
     )
     keyed = records.extract_course_keys(rows).select(
-        "response_id", "pos", "vendor", F.col("course_key").alias("course_id")
+        "response_id", "pos", "vendor", "run_id", F.col("course_key").alias("course_id")
     )
     return keyed.dropDuplicates(["response_id", "pos"])
 
 
+def catalog_course_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The course key of every catalog record of the course-keyed vendors."""
+    return course_key_rows(spark, folder).select("response_id", "pos", "vendor", "course_id")
+
+
 def inventory_skills(spark: SparkSession, folder: str) -> DataFrame:
     """One row per employee skill of the skill-inventory pages, with its proficiency."""
     rows = parsed_records(spark, folder).filter(
