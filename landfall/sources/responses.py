@@ -41,11 +41,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def with_document(responses: DataFrame, name: str = "doc") -> DataFrame:
+def with_document(responses: DataFrame, name: str = "doc", source: Column | None = None) -> DataFrame:
     """Add the strictly parsed body as a variant column (null when unparseable)
-    and its root kind as ``<name>_kind``, read from the canonical text."""
+    and its root kind as ``<name>_kind``, read from the canonical text.
+
+    ``source`` overrides the bytes to parse, e.g. only successful bodies.
+    """
     text = f"_{name}_text"
-    with_text = spread(responses).withColumn(text, canonical_json(F.col("body")))
+    raw = F.col("body") if source is None else source
+    with_text = spread(responses).withColumn(text, canonical_json(raw))
     parsed = F.struct(
         F.from_json(F.col(text), "variant").alias(name), text_kind(F.col(text)).alias(f"{name}_kind")
     )
