@@ -29,11 +29,14 @@ COLUMNS = ["response_id", "vendor", "data_domain", "run_id", "course_id", "page_
            "request_parameters", "http_status", "error_text", "fetched_at", "body"]
 
 
-def _open_responses(spark: SparkSession, folder: str, vendor: str) -> tuple[DataFrame, DataFrame]:
+def _open_responses(spark: SparkSession, folder: str, vendor: str,
+                    domains: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     use_utc(spark)
     events = tables.ledger_events(spark, folder)
     opened = ingest.open_runs(events).filter(F.col("vendor") == vendor).select("run_id", "vendor")
     resp = tables.api_responses(spark, folder).filter(F.col("vendor") == vendor).select(*COLUMNS)
+    if domains is not None:
+        resp = resp.filter(F.col("data_domain").isin(*domains))
     resp = resp.join(opened.select("run_id"), "run_id", "left_semi")
     parsed = with_document(resp, source=F.when(is_success(), F.col("body")))
     return parsed, opened
@@ -97,10 +100,18 @@ def _flags(pages: DataFrame, domains: Sequence[str]) -> DataFrame:
 
 # LevelUP -------------------------------------------------------------------
 
-def _levelup_pages(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    parsed, opened = _open_responses(spark, folder, "levelup")
+def levelup_pages(spark: SparkSession, folder: str,
+                  domains: Sequence[str] = tuple(contracts.CONTRACTS)) -> tuple[DataFrame, DataFrame]:
+    """Decided pages of open LevelUP runs, and the open runs."""
+    return _levelup_pages(spark, folder, domains)
+
+
+def _levelup_pages(spark: SparkSession, folder: str,
+                   domains: Sequence[str] = tuple(contracts.CONTRACTS)) -> tuple[DataFrame, DataFrame]:
+    parsed, opened = _open_responses(spark, folder, "levelup", domains)
     parts = []
-    for domain, (array_key, _) in contracts.CONTRACTS.items():
+    for domain in domains:
+        array_key = contracts.CONTRACTS[domain][0]
         sub = parsed.filter(F.col("data_domain") == domain)
         checked = contracts.with_violations(sub.filter(F.col("doc").isNotNull()), domain)
         recs = as_array(contracts.lookup(F.col("doc"), array_key))
@@ -221,8 +232,10 @@ def datacamp(spark: SparkSession, folder: str) -> DataFrame:
 
 # Coursera and LinkedIn -----------------------------------------------------
 
-def _catalog_job(spark: SparkSession, folder: str, vendor: str) -> DataFrame:
-    parsed, opened = _open_responses(spark, folder, vendor)
+def catalog_vendor_pages(spark: SparkSession, folder: str, vendor: str,
+                         domains: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Decided pages of open Coursera or LinkedIn runs, and the open runs."""
+    parsed, opened = _open_responses(spark, folder, vendor, domains)
     doc = F.col("doc")
     is_obj = F.coalesce(is_success() & (F.col("doc_kind") == "object"), F.lit(False))
     paged = F.col("data_domain").isin("course_catalog", "learning_history")
@@ -246,7 +259,11 @@ def _catalog_job(spark: SparkSession, folder: str, vendor: str) -> DataFrame:
         .when(is_success(), F.lit("cursor_error")).alias("reason"),
         F.when(F.col("data_domain") == "course_catalog", keys).alias("course_keys"),
     )
-    decided = _decide(pages, ["run_id", "data_domain", "course_id", "page_offset"], chain)
+    return _decide(pages, ["run_id", "data_domain", "course_id", "page_offset"], chain), opened
+
+
+def _catalog_job(spark: SparkSession, folder: str, vendor: str) -> DataFrame:
+    decided, opened = catalog_vendor_pages(spark, folder, vendor)
     decided = _record(spark, folder, decided, f"ingest_{vendor}")
     flags = opened.join(_flags(decided, ["course_catalog", "learning_history"]), "run_id", "left")
     if vendor == "linkedin":
@@ -327,3 +344,20 @@ def fams(spark: SparkSession, folder: str) -> DataFrame:
         F.when(is_done, F.create_map(F.lit("training_data"), F.col("records_count").cast("bigint")))
         .otherwise(ingest.empty_counts()).alias("records_by_domain"),
     )
+
+
+def open_catalog_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Decided catalog pages of open LevelUP, Coursera and LinkedIn runs.
+
+    Columns: run_id, vendor, status, course_keys (keys of the page's records,
+    LevelUP's excluded vendor already dropped).
+    """
+    catalog = ["course_catalog"]
+    parts = [levelup_pages(spark, folder, catalog)[0]] + [catalog_vendor_pages(spark, folder, v, catalog)[0]
+                                                          for v in ("coursera", "linkedin")]
+    cols = ["run_id", "vendor", "data_domain", "status", "course_keys"]
+    out = None
+    for p in parts:
+        p = p.filter(F.col("data_domain") == "course_catalog").select(*cols)
+        out = p if out is None else out.unionByName(p)
+    return out
