@@ -32,36 +32,58 @@ def _first(value: Column, when: Column | None = None) -> Column:
     return F.min_by(value, order)
 
 
-def runs(events: DataFrame) -> DataFrame:
-    """Current state of every registered run.
+def run_aggregates(events: DataFrame) -> DataFrame:
+    """Per run_id, the mergeable pieces of run state (also usable on a stream).
 
-    vendor and started_at come from the first register event; the last run
-    update sets status, finished_at and error_message; a run without updates
-    is running. catalog_completed is the last non-null value, else false.
-    Updates of never-registered runs are ignored.
+    Every piece is a first- or last-by-``seq`` aggregate, so partial results
+    of any split of the events merge into the same state.
     """
     ev = events.filter(F.col("entity") == "run")
     is_reg = F.col("op") == "register"
     is_upd = F.col("op") == "update"
-    last_update = _last(F.struct("status", "changed_at", "error_message"), is_upd)
-    agg = ev.groupBy("run_id").agg(
+    return ev.groupBy("run_id").agg(
         F.count_if(is_reg).alias("registers"),
-        _first(F.col("vendor"), is_reg).alias("vendor"),
-        _first(F.col("changed_at"), is_reg).alias("started_at"),
-        last_update.alias("u"),
-        _last(F.col("catalog_completed"), F.col("catalog_completed").isNotNull()).alias("catalog"),
+        _first(F.struct("seq", "vendor", "changed_at"), is_reg).alias("r"),
+        _last(F.struct("seq", "status", "changed_at", "error_message"), is_upd).alias("u"),
+        _last(F.struct("seq", "catalog_completed"), F.col("catalog_completed").isNotNull()).alias("c"),
     )
-    return agg.filter(F.col("registers") > 0).select(
+
+
+def run_view(aggregates: DataFrame) -> DataFrame:
+    """Current run state from :func:`run_aggregates` rows."""
+    return aggregates.filter(F.col("registers") > 0).select(
         "run_id",
-        "vendor",
+        F.col("r.vendor").alias("vendor"),
         F.coalesce(F.col("u.status"), F.lit(RUN_RUNNING)).alias("status"),
-        "started_at",
+        F.col("r.changed_at").alias("started_at"),
         F.col("u.changed_at").alias("finished_at"),
         F.col("u.error_message").alias("error_message"),
-        F.coalesce(F.col("catalog"), F.lit(False)).alias("catalog_completed"),
+        F.coalesce(F.col("c.catalog_completed"), F.lit(False)).alias("catalog_completed"),
+    )
+
+
+def merge_run_aggregates(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Merge two sets of run aggregates (e.g. a stored state and a new batch)."""
+    both = a.unionByName(b)
+    return both.groupBy("run_id").agg(
+        F.sum("registers").alias("registers"),
+        F.min_by("r", F.col("r.seq")).alias("r"),
+        F.max_by("u", F.col("u.seq")).alias("u"),
+        F.max_by("c", F.col("c.seq")).alias("c"),
     )
 
 
+def runs(events: DataFrame) -> DataFrame:
+    """Current state of every registered run.
+
+    vendor and started_at come from the first register event; the last run
+    update sets status, finished_at and error_message; a run without updates
+    is running. catalog_completed is the last non-null value, else false.
+    Updates of never-registered runs are ignored.
+    """
+    return run_view(run_aggregates(events))
+
+
 def checkpoints(events: DataFrame, run_state: DataFrame) -> DataFrame:
     """Current state of every page checkpoint, keyed by run, domain, course and offset.
 
