@@ -13,37 +13,57 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from landfall.functions.json import as_array, as_bool, as_int, kind, vget
 from landfall.functions.params import redact_params
 from landfall.functions.text import redact_text
+from landfall.functions.iso import iso_date
 from landfall.operators import contracts, ingest, landing, paging, planning, records
+from landfall.operators import ledger as ledger_ops
+from landfall.operators import reports as reports_ops
 from landfall.operators.ledger import WORK_COMPLETED
 from landfall.plans.responses import ingestion_dates
 from landfall.session import fresh_output, use_utc
 from landfall.sources import tables
-from landfall.sources.responses import is_success, latest_version, with_document
+from landfall.sources.responses import is_success, latest_version, latest_version_flag, with_document
 
 EXCLUDED_COURSE_VENDOR = "linkedin learning"
 COLUMNS = ["response_id", "vendor", "data_domain", "run_id", "course_id", "page_offset", "window_start",
            "request_parameters", "http_status", "error_text", "fetched_at", "body"]
 
 
-def _open_responses(spark: SparkSession, folder: str, vendor: str,
-                    domains: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def _open_responses(spark: SparkSession, folder: str, vendor: str, domains: Sequence[str] | None = None,
+                    all_runs: bool = False) -> tuple[DataFrame, DataFrame]:
     use_utc(spark)
     events = tables.ledger_events(spark, folder)
     opened = ingest.open_runs(events).filter(F.col("vendor") == vendor).select("run_id", "vendor")
     resp = tables.api_responses(spark, folder).filter(F.col("vendor") == vendor).select(*COLUMNS)
     if domains is not None:
         resp = resp.filter(F.col("data_domain").isin(*domains))
-    resp = resp.join(opened.select("run_id"), "run_id", "left_semi")
+    if not all_runs:
+        resp = resp.join(opened.select("run_id"), "run_id", "left_semi")
     parsed = with_document(resp, source=F.when(is_success(), F.col("body")))
     return parsed, opened
 
 
-def _decide(pages: DataFrame, key: Sequence[str], chain: Sequence[str], order: str = "page_offset") -> DataFrame:
-    """Latest fetch per page key, its outcome, and the chain cut after the first failure."""
+def _decide(pages: DataFrame, key: Sequence[str], chain: Sequence[str], order: str = "page_offset",
+            route: bool = False) -> DataFrame:
+    """Latest fetch per page key, its outcome, and the chain cut after the first failure.
+
+    With ``route``, every response is kept with its outcome and flags
+    ``latest`` (the page key's deciding fetch) and ``discarded`` (a latest page
+    after its chain's first failure).
+    """
+    if route:
+        flagged = pages.drop("doc").withColumn("latest", latest_version_flag(key))
+        flagged = flagged.withColumn("o", ingest.outcome(F.col("http_status"), F.col("vendor"), F.col("stored"),
+                                                         F.col("completes"), F.col("reason")))
+        flagged = flagged.withColumn("status", F.col("o.status")).withColumn("reason", F.col("o.reason")).drop("o")
+        kept = ingest.discard_after_failure(flagged.filter("latest"), chain, order).select(
+            "response_id", F.lit(False).alias("discarded"))
+        return flagged.join(kept, "response_id", "left").withColumn(
+            "discarded", F.col("latest") & F.col("discarded").isNull())
     latest = latest_version(pages.drop("doc"), key)
     decided = latest.withColumn("o", ingest.outcome(F.col("http_status"), F.col("vendor"), F.col("stored"),
                                                     F.col("completes"), F.col("reason")))
@@ -100,15 +120,15 @@ def _flags(pages: DataFrame, domains: Sequence[str]) -> DataFrame:
 
 # LevelUP -------------------------------------------------------------------
 
-def levelup_pages(spark: SparkSession, folder: str,
-                  domains: Sequence[str] = tuple(contracts.CONTRACTS)) -> tuple[DataFrame, DataFrame]:
-    """Decided pages of open LevelUP runs, and the open runs."""
-    return _levelup_pages(spark, folder, domains)
+def levelup_pages(spark: SparkSession, folder: str, domains: Sequence[str] = tuple(contracts.CONTRACTS),
+                  route: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Decided pages of open LevelUP runs (or every run's responses, with ``route``), and the open runs."""
+    return _levelup_pages(spark, folder, domains, route)
 
 
-def _levelup_pages(spark: SparkSession, folder: str,
-                   domains: Sequence[str] = tuple(contracts.CONTRACTS)) -> tuple[DataFrame, DataFrame]:
-    parsed, opened = _open_responses(spark, folder, "levelup", domains)
+def _levelup_pages(spark: SparkSession, folder: str, domains: Sequence[str] = tuple(contracts.CONTRACTS),
+                   route: bool = False) -> tuple[DataFrame, DataFrame]:
+    parsed, opened = _open_responses(spark, folder, "levelup", domains, all_runs=route)
     parts = []
     for domain in domains:
         array_key = contracts.CONTRACTS[domain][0]
@@ -137,7 +157,7 @@ def _levelup_pages(spark: SparkSession, folder: str,
     for p in parts[1:]:
         pages = pages.unionByName(p)
     key = ["run_id", "data_domain", "course_id", "page_offset"]
-    return _decide(pages, key, ["run_id", "data_domain", "course_id"]), opened
+    return _decide(pages, key, ["run_id", "data_domain", "course_id"], route=route), opened
 
 
 def levelup(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,9 +204,9 @@ def _three_domain_status(flags: DataFrame, domains: Sequence[str]) -> Column:
             .when(any_failed, F.lit("partial_failure")).otherwise(F.lit("succeeded")))
 
 
-def _three_domain_job(spark: SparkSession, folder: str, vendor: str, domains: Sequence[str],
-                      completes: Column) -> DataFrame:
-    parsed, opened = _open_responses(spark, folder, vendor)
+def _three_domain_pages(spark: SparkSession, folder: str, vendor: str, completes: Column,
+                        route: bool = False) -> tuple[DataFrame, DataFrame]:
+    parsed, opened = _open_responses(spark, folder, vendor, all_runs=route)
     doc = F.col("doc")
     is_obj = F.col("doc_kind") == "object"
     stored = F.coalesce(is_success() & is_obj & completes, F.lit(False))
@@ -197,7 +217,12 @@ def _three_domain_job(spark: SparkSession, folder: str, vendor: str, domains: Se
         F.when(is_success() & doc.isNull(), F.lit("unparseable_body"))
         .when(is_success(), F.lit("invalid_envelope")).alias("reason"),
     )
-    decided = _decide(pages, ["run_id", "data_domain", "page_offset"], ["run_id", "data_domain"])
+    return _decide(pages, ["run_id", "data_domain", "page_offset"], ["run_id", "data_domain"], route=route), opened
+
+
+def _three_domain_job(spark: SparkSession, folder: str, vendor: str, domains: Sequence[str],
+                      completes: Column) -> DataFrame:
+    decided, opened = _three_domain_pages(spark, folder, vendor, completes)
     decided = _record(spark, folder, decided, f"ingest_{vendor}")
     flags = opened.join(_flags(decided, domains), "run_id", "left")
     return _summary(flags, decided, _three_domain_status(flags, domains),
@@ -205,8 +230,7 @@ def _three_domain_job(spark: SparkSession, folder: str, vendor: str, domains: Se
                      F.lit(0).cast("bigint").alias("enrollment_records")])
 
 
-def skillup(spark: SparkSession, folder: str) -> DataFrame:
-    """Land each open SkillUp run's taxonomy, inventory and assessment pages and report the run."""
+def _skillup_rule() -> Column:
     doc = F.col("doc")
     domain = F.col("data_domain")
     has_groups = F.size(records.record_groups(doc)) > 0
@@ -217,25 +241,33 @@ def skillup(spark: SparkSession, folder: str) -> DataFrame:
         .when(domain == "assessment_history", as_array(vget(doc, "$.reports")).isNotNull())
         .otherwise(F.lit(False))
     )
-    return _three_domain_job(spark, folder, "skillup", SKILLUP_DOMAINS, completes)
+    return completes
 
 
-def datacamp(spark: SparkSession, folder: str) -> DataFrame:
-    """Land each open DataCamp run's two catalogs and paged learning events and report the run."""
+def _datacamp_rule() -> Column:
     doc = F.col("doc")
     pages_declared = as_int(vget(doc, "$.meta.numberOfPages"))
-    completes = F.when(F.col("data_domain") == "learning_history",
-                       (kind(vget(doc, "$.meta")) == "object") & pages_declared.isNotNull() & (pages_declared >= 0)) \
+    return F.when(F.col("data_domain") == "learning_history",
+                  (kind(vget(doc, "$.meta")) == "object") & pages_declared.isNotNull() & (pages_declared >= 0)) \
         .otherwise(F.lit(True))
-    return _three_domain_job(spark, folder, "datacamp", DATACAMP_DOMAINS, completes)
+
+
+def skillup(spark: SparkSession, folder: str) -> DataFrame:
+    """Land each open SkillUp run's taxonomy, inventory and assessment pages and report the run."""
+    return _three_domain_job(spark, folder, "skillup", SKILLUP_DOMAINS, _skillup_rule())
+
+
+def datacamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Land each open DataCamp run's two catalogs and paged learning events and report the run."""
+    return _three_domain_job(spark, folder, "datacamp", DATACAMP_DOMAINS, _datacamp_rule())
 
 
 # Coursera and LinkedIn -----------------------------------------------------
 
-def catalog_vendor_pages(spark: SparkSession, folder: str, vendor: str,
-                         domains: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Decided pages of open Coursera or LinkedIn runs, and the open runs."""
-    parsed, opened = _open_responses(spark, folder, vendor, domains)
+def catalog_vendor_pages(spark: SparkSession, folder: str, vendor: str, domains: Sequence[str] | None = None,
+                         route: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Decided pages of open Coursera or LinkedIn runs (every run's, with ``route``), and the open runs."""
+    parsed, opened = _open_responses(spark, folder, vendor, domains, all_runs=route)
     doc = F.col("doc")
     is_obj = F.coalesce(is_success() & (F.col("doc_kind") == "object"), F.lit(False))
     paged = F.col("data_domain").isin("course_catalog", "learning_history")
@@ -259,7 +291,7 @@ def catalog_vendor_pages(spark: SparkSession, folder: str, vendor: str,
         .when(is_success(), F.lit("cursor_error")).alias("reason"),
         F.when(F.col("data_domain") == "course_catalog", keys).alias("course_keys"),
     )
-    return _decide(pages, ["run_id", "data_domain", "course_id", "page_offset"], chain), opened
+    return _decide(pages, ["run_id", "data_domain", "course_id", "page_offset"], chain, route=route), opened
 
 
 def _catalog_job(spark: SparkSession, folder: str, vendor: str) -> DataFrame:
@@ -316,9 +348,9 @@ def linkedin(spark: SparkSession, folder: str) -> DataFrame:
 
 # FAMS ----------------------------------------------------------------------
 
-def fams(spark: SparkSession, folder: str) -> DataFrame:
-    """Land each open FAMS run's single training-data response and report the run."""
-    parsed, opened = _open_responses(spark, folder, "fams")
+def fams_pages(spark: SparkSession, folder: str, route: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Decided training-data responses of open FAMS runs (every run's, with ``route``)."""
+    parsed, opened = _open_responses(spark, folder, "fams", all_runs=route)
     doc = F.col("doc")
     data = vget(doc, "$.data")
     classes, students = as_array(vget(data, "$.classList")), as_array(vget(data, "$.studentList"))
@@ -333,7 +365,12 @@ def fams(spark: SparkSession, folder: str) -> DataFrame:
         F.when(is_success() & doc.isNull(), F.lit("unparseable_body"))
         .when(is_success(), F.lit("invalid_training_data")).alias("reason"),
     )
-    decided = _decide(pages, ["run_id"], ["run_id"])
+    return _decide(pages, ["run_id"], ["run_id"], route=route), opened
+
+
+def fams(spark: SparkSession, folder: str) -> DataFrame:
+    """Land each open FAMS run's single training-data response and report the run."""
+    decided, opened = fams_pages(spark, folder)
     decided = _record(spark, folder, decided, "ingest_fams")
     done = decided.select("run_id", (F.col("status") == WORK_COMPLETED).alias("done"), "records_count")
     rows = opened.join(done, "run_id", "left")
@@ -361,3 +398,121 @@ def open_catalog_pages(spark: SparkSession, folder: str) -> DataFrame:
         p = p.filter(F.col("data_domain") == "course_catalog").select(*cols)
         out = p if out is None else out.unionByName(p)
     return out
+
+
+# Harvard -------------------------------------------------------------------
+
+HARVARD_VENDORS = ("harvard_hmm", "harvard_spark")
+
+
+def harvard_catalog_pages(spark: SparkSession, folder: str, vendor: str,
+                          route: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Decided catalog pages of one Harvard vendor: an object body is stored; without a
+    'list' array it is kept with count 0 and fails."""
+    parsed, opened = _open_responses(spark, folder, vendor, ["course_catalog"], all_runs=route)
+    items = as_array(vget(F.col("doc"), "$.list"))
+    is_obj = F.coalesce(is_success() & (F.col("doc_kind") == "object"), F.lit(False))
+    completes = is_obj & items.isNotNull()
+    pages = parsed.select(
+        *[c for c in parsed.columns if c != "doc_kind"],
+        completes.alias("completes"), is_obj.alias("stored"),
+        F.coalesce(F.size(items), F.lit(0)).cast("bigint").alias("records_count"),
+        F.when(is_success() & F.col("doc").isNull(), F.lit("unparseable_body"))
+        .when(is_success() & ~is_obj, F.lit("not_an_object"))
+        .when(is_success(), F.lit("list_not_an_array")).alias("reason"),
+    )
+    return _decide(pages, ["run_id", "data_domain", "page_offset"], ["run_id", "data_domain"], route=route), opened
+
+
+ROUTE_COLUMNS = ["response_id", "vendor", "data_domain", "run_id", "course_id", "page_offset",
+                 "stored", "status", "reason", "latest", "discarded"]
+
+
+def routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every response's routing verdict by its feed's policy: stored or not, completed or
+    failed retryably or terminally, why, and whether it decides its page or was discarded."""
+    parts = [
+        levelup_pages(spark, folder, route=True)[0],
+        _three_domain_pages(spark, folder, "skillup", _skillup_rule(), route=True)[0],
+        _three_domain_pages(spark, folder, "datacamp", _datacamp_rule(), route=True)[0],
+        catalog_vendor_pages(spark, folder, "coursera", route=True)[0],
+        catalog_vendor_pages(spark, folder, "linkedin", route=True)[0],
+        fams_pages(spark, folder, route=True)[0],
+    ] + [harvard_catalog_pages(spark, folder, v, route=True)[0] for v in HARVARD_VENDORS]
+    out = None
+    for p in parts:
+        p = p.select(*ROUTE_COLUMNS)
+        out = p if out is None else out.unionByName(p)
+    return out.dropDuplicates(["response_id"])
+
+
+def harvard(spark: SparkSession, folder: str) -> DataFrame:
+    """Land each open Harvard run's catalog pages and new daily files, and report both branches.
+
+    Catalog: pages decided like every paged feed; a page without a 'list'
+    array is kept with count 0 and fails. Daily files: the run's downloads of
+    expected files not ingested before land once per path; a download that
+    cannot be stored fails the branch, and so does an expected day up to the
+    run's start that is neither ingested nor downloaded.
+    """
+    use_utc(spark)
+    parts = [harvard_catalog_pages(spark, folder, v) for v in HARVARD_VENDORS]
+    pages = parts[0][0].unionByName(parts[1][0])
+    opened = parts[0][1].unionByName(parts[1][1])
+    pages = _record(spark, folder, pages, "ingest_harvard")
+    catalog = pages.groupBy("run_id").agg(F.bool_or(F.col("status") != WORK_COMPLETED).alias("catalog_failed"))
+
+    events = tables.ledger_events(spark, folder)
+    feeds = tables.report_feeds(spark, folder)
+    ingested = ledger_ops.ingested_files(events).select("vendor", "data_domain",
+                                                        F.col("source_key").alias("remote_path"))
+    downloads = tables.report_files(spark, folder).join(opened.select("run_id"), "run_id", "left_semi") \
+        .dropDuplicates(["download_id"])
+    matched = reports_ops.expected_matches(downloads, feeds).withColumn(
+        "reason", reports_ops.reject_reason(F.col("raw_payload"), F.col("file_name"), F.col("file_size")))
+    fresh = matched.join(ingested, ["vendor", "data_domain", "remote_path"], "left_anti")
+    first = Window.partitionBy("vendor", "data_domain", "remote_path").orderBy("download_id")
+    landable = fresh.filter(F.col("reason").isNull()).withColumn("_n", F.row_number().over(first)) \
+        .filter("_n = 1").drop("_n")
+    out = fresh_output(spark, "ingest_harvard_files")
+    dated = landable.join(ingestion_dates(tables.run_options(spark, folder)), "run_id", "left")
+    dated.write.partitionBy("vendor", "data_domain", "ingestion_date", "run_id").parquet(f"{out}/landed")
+    fresh.filter(F.col("reason").isNotNull()).drop("raw_payload").write.parquet(f"{out}/quarantine")
+    landed = spark.read.parquet(f"{out}/landed")
+    per_run_files = landed.groupBy("run_id").agg(F.count("*").alias("files_landed"))
+    rejected = fresh.filter(F.col("reason").isNotNull()).groupBy("run_id").agg(F.count("*").alias("files_rejected"))
+
+    starts = tables.run_options(spark, folder).select("run_id", "started_at")
+    run_feeds = opened.join(starts, "run_id").join(feeds.drop("data_domain").withColumnRenamed("vendor", "fv"),
+                                                   F.col("vendor") == F.col("fv"))
+    local_day = F.to_date(F.from_utc_timestamp(F.col("started_at"), F.col("time_zone")))
+    first_day = F.when(F.trim(F.coalesce(F.col("history_start"), F.lit(""))) == "",
+                       F.date_sub(local_day, F.col("lag_days"))).otherwise(iso_date(F.trim(F.col("history_start"))))
+    last_day = F.date_sub(local_day, F.col("lag_days"))
+    days = run_feeds.filter(first_day.isNotNull() & (first_day <= last_day)).select(
+        "run_id", "vendor", "remote_dir", "file_prefix",
+        F.explode(F.sequence(first_day, last_day)).alias("day"))
+    expected = days.select("run_id", "vendor", F.concat(
+        F.col("remote_dir"), F.lit("/"), F.col("file_prefix"), F.date_format("day", "yyyyMMdd"), F.lit(".csv"))
+        .alias("remote_path"))
+    seen = ingested.select("vendor", "remote_path").unionByName(downloads.select("vendor", "remote_path")).distinct()
+    missing = expected.join(seen, ["vendor", "remote_path"], "left_anti").groupBy("run_id").agg(
+        F.count("*").alias("files_missing"))
+
+    rows = (opened.join(catalog, "run_id", "left").join(per_run_files, "run_id", "left")
+            .join(rejected, "run_id", "left").join(missing, "run_id", "left"))
+    cat_failed = F.coalesce(F.col("catalog_failed"), F.lit(True))
+    files_failed = (F.coalesce(F.col("files_rejected"), F.lit(0)) + F.coalesce(F.col("files_missing"), F.lit(0))) > 0
+    status = (F.when(cat_failed & files_failed, F.lit("failed"))
+              .when(cat_failed | files_failed, F.lit("partial_failure")).otherwise(F.lit("succeeded")))
+    sums = ingest.records_by_domain(pages)
+    return rows.join(sums, "run_id", "left").select(
+        "run_id", "vendor", status.alias("status"),
+        F.when(cat_failed, F.lit("failed")).otherwise(F.lit(WORK_COMPLETED)).alias("catalog_status"),
+        F.when(files_failed, F.lit("failed")).otherwise(F.lit(WORK_COMPLETED)).alias("files_status"),
+        F.coalesce(F.col("catalog_records"), F.lit(0)).cast("bigint").alias("course_catalog_records"),
+        F.coalesce(F.col("files_landed"), F.lit(0)).cast("bigint").alias("files_landed"),
+        F.coalesce(F.col("files_rejected"), F.lit(0)).cast("bigint").alias("files_rejected"),
+        F.coalesce(F.col("files_missing"), F.lit(0)).cast("bigint").alias("files_missing"),
+        F.coalesce(F.col("records_by_domain"), ingest.empty_counts()).alias("records_by_domain"),
+    )
