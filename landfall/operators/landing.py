@@ -34,9 +34,19 @@ def landing_candidates(responses: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def clustered_by_page(df: DataFrame) -> DataFrame:
+    """Range-partition rows on the page key.
+
+    The latest-version window then needs no further shuffle, and each landed
+    folder is written by a few balanced tasks instead of by every task, even
+    when one run or course holds a large share of the pages.
+    """
+    return df.repartitionByRange(*PAGE_KEY)
+
+
 def pages_to_store(candidates: DataFrame) -> DataFrame:
     """One version per page key among the non-empty candidates."""
-    return latest_version(candidates.filter(~F.col("empty")), PAGE_KEY).drop("empty")
+    return latest_version(clustered_by_page(candidates.filter(~F.col("empty"))), PAGE_KEY).drop("empty")
 
 
 def write_pages(pages: DataFrame, path: str) -> None:

@@ -79,8 +79,9 @@ def _record(spark: SparkSession, folder: str, pages: DataFrame, job: str) -> Dat
     dated = pages.join(ingestion_dates(tables.run_options(spark, folder)), "run_id", "left")
     stored = dated.filter("stored").withColumn(
         "request_parameters", redact_params(F.col("request_parameters")).getField("parameters"))
-    landing.write_pages(stored.select(*landing.PAGE_KEY, "response_id", "window_start", "fetched_at",
-                                      "request_parameters", "records_count", "body"), f"{out}/pages")
+    landing.write_pages(landing.clustered_by_page(stored.select(
+        *landing.PAGE_KEY, "response_id", "window_start", "fetched_at", "request_parameters", "records_count",
+        "body")), f"{out}/pages")
     written = spark.read.parquet(f"{out}/pages")
     manifests = landing.manifest_rows(written.withColumn("sha256", F.sha2("body", 256)))
     manifests.write.partitionBy(*landing.PAGE_PARTITIONS).json(f"{out}/manifests")
