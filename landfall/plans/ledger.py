@@ -191,7 +191,7 @@ def reclaim_stale(spark: SparkSession, folder: str) -> DataFrame:
     return review.select("vendor", "run_id", "stale", "run_failed")
 
 
-# Reference SQL over the input tables, one statement per job above.
+# The same results stated in SQL over the input tables, one statement per job above; the tests compare them.
 
 _RUNS_CTE = """
 runs AS (
