@@ -69,7 +69,8 @@ def typed_enrollments(spark: SparkSession, folder: str) -> DataFrame:
     """Valid LevelUP enrollments as a typed table, from each page key's latest version."""
     pages = levelup_pages(spark, folder, "learning_history")
     valid = contracts.valid_pages(pages, "learning_history")
-    latest = valid.filter(latest_version_flag(["run_id", "data_domain", "course_id", "page_offset"]))
+    latest = valid.withColumn("_latest", latest_version_flag(["run_id", "data_domain", "course_id", "page_offset"])) \
+        .filter("_latest")
     recs = latest.select(
         "response_id", F.posexplode(as_array(contracts.lookup(F.col("doc"), "enrollments"))).alias("pos", "r")
     )
