@@ -26,3 +26,20 @@ def test_register_work_is_idempotent(spark, data_root):
     merged = jobs.merged_courses(spark, folder)
     keys = merged.select("run_id", "course_id")
     assert keys.count() == keys.distinct().count()
+
+
+def test_routes_follow_policy(spark, data_root):
+    from landfall.plans import ingest
+
+    folder = f"{data_root}/sf0.01"
+    rows = ingest.routes(spark, folder).collect()
+    ids = [r.response_id for r in rows]
+    assert len(ids) == len(set(ids))
+    for r in rows:
+        assert r.status in ("completed", "retryable_failed", "terminal_failed")
+        if r.status == "completed":
+            assert r.stored and r.reason is None
+        else:
+            assert r.reason is not None
+        if r.discarded:
+            assert r.latest
