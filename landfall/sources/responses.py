@@ -25,8 +25,12 @@ def is_success(status: Column | None = None) -> Column:
 
 
 def successes(responses: DataFrame) -> DataFrame:
-    """Responses with a 2xx status and a body."""
-    return responses.filter(is_success() & F.col("body").isNotNull())
+    """Responses with a 2xx status and a body.
+
+    A plain range (a null status drops the row) lets the status bounds reach
+    the Parquet scan as pushed filters.
+    """
+    return responses.filter(F.col("http_status").between(200, 299) & F.col("body").isNotNull())
 
 
 def spread(df: DataFrame) -> DataFrame:
