@@ -112,3 +112,60 @@ def fams(folder):
         else:
             out[run] = ("fams", "failed", None, ())
     return out
+
+
+def levelup(folder):
+    from tests.contract_models import violations
+
+    runs = open_runs(folder, "levelup")
+    best = {}
+    for r in brute.distinct(brute.rows(folder, "api_responses"), "response_id"):
+        if r["vendor"] != "levelup" or r["run_id"] not in runs:
+            continue
+        k = (r["run_id"], r["data_domain"], r["course_id"], r["page_offset"])
+        if k not in best or (r["fetched_at"], r["response_id"]) > (best[k]["fetched_at"], best[k]["response_id"]):
+            best[k] = r
+    pages = []
+    for r in best.values():
+        ok = brute.ok(r["http_status"])
+        doc, parsed = brute.parse(r["body"]) if ok else (None, False)
+        done = ok and parsed and not violations(r["data_domain"], doc)
+        status = "completed" if done else ("terminal_failed" if ok else (
+            "retryable_failed" if _retryable("levelup", r["http_status"]) else "terminal_failed"))
+        key = "courses" if r["data_domain"] == "course_catalog" else "enrollments"
+        recs = doc[key] if done else []
+        pages.append(dict(r, status=status, count=len(recs), recs=recs))
+    first = {}
+    for p in pages:
+        if p["status"] != "completed":
+            c = (p["run_id"], p["data_domain"], p["course_id"])
+            first[c] = min(first.get(c, p["page_offset"]), p["page_offset"])
+    pages = [p for p in pages if p["page_offset"] <= first.get((p["run_id"], p["data_domain"], p["course_id"]),
+                                                                p["page_offset"])]
+    starts = {o["run_id"]: o["started_at"] for o in brute.rows(folder, "run_options")}
+    out = {}
+    for run in runs:
+        mine = [p for p in pages if p["run_id"] == run]
+        cat_failed = any(p["status"] != "completed" for p in mine if p["data_domain"] == "course_catalog")
+        courses = set()
+        for p in mine:
+            if p["data_domain"] == "course_catalog" and p["status"] == "completed":
+                for rec in p["recs"]:
+                    v = rec.get("vendor") if isinstance(rec, dict) else None
+                    if isinstance(v, str) and v.strip().casefold() == "linkedin learning":
+                        continue
+                    key = brute.course_key("levelup", rec)
+                    if key is not None:
+                        courses.add(key)
+        bad_courses = {p["course_id"] for p in mine
+                       if p["data_domain"] == "learning_history" and p["status"] != "completed"}
+        bad = 0 if cat_failed else len(courses & bad_courses)
+        good = 0 if cat_failed else len(courses - bad_courses)
+        status = "failed" if cat_failed else ("partial_failure" if bad else "succeeded")
+        sums = {}
+        for p in mine:
+            if p["status"] == "completed":
+                sums[p["data_domain"]] = sums.get(p["data_domain"], 0) + p["count"]
+        out[run] = ("levelup", status, starts.get(run), sums.get("course_catalog", 0),
+                    sums.get("learning_history", 0), good, bad, tuple(sorted(sums.items())))
+    return out

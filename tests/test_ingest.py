@@ -35,3 +35,13 @@ def test_three_domain_vendors(spark, data_root, tables):
 def test_fams(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
     assert _rows(ingest.fams(spark, folder)) == brute.fams(folder)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_levelup(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    got = _rows(ingest.levelup(spark, folder))
+    got = {k: (v[0], v[1], v[2].replace(tzinfo=None) if v[2] else None, *v[3:]) for k, v in got.items()}
+    want = {k: (v[0], v[1], v[2].replace(tzinfo=None) if v[2] else None, *v[3:])
+            for k, v in brute.levelup(folder).items()}
+    assert got == want
