@@ -45,3 +45,11 @@ def test_levelup(spark, data_root, tables):
     want = {k: (v[0], v[1], v[2].replace(tzinfo=None) if v[2] else None, *v[3:])
             for k, v in brute.levelup(folder).items()}
     assert got == want
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("vendor", ["coursera", "linkedin"])
+def test_catalog_vendors(spark, data_root, tables, vendor):
+    folder = f"{data_root}/{tables}"
+    job = ingest.coursera if vendor == "coursera" else ingest.linkedin
+    assert _rows(job(spark, folder)) == brute.catalog_vendor(folder, vendor)
