@@ -133,27 +133,21 @@ def _levelup_pages(spark: SparkSession, folder: str, domains: Sequence[str] = tu
     parts = []
     for domain in domains:
         array_key = contracts.CONTRACTS[domain][0]
-        sub = parsed.filter(F.col("data_domain") == domain)
-        checked = contracts.with_violations(sub.filter(F.col("doc").isNotNull()), domain)
+        # An unparseable or missing body fails the envelope check, so one pass decides every row.
+        checked = contracts.with_violations(parsed.filter(F.col("data_domain") == domain), domain)
         recs = as_array(contracts.lookup(F.col("doc"), array_key))
-        valid = F.coalesce(F.size("violations") == 0, F.lit(False))
+        valid = F.coalesce(is_success() & F.col("doc").isNotNull() & (F.size("violations") == 0), F.lit(False))
         keys = F.filter(F.transform(F.coalesce(recs, F.array()), lambda r: F.when(
             ~records.excluded_vendor(r, EXCLUDED_COURSE_VENDOR), records.course_key(F.lit("levelup"), r))),
             lambda k: k.isNotNull())
-        good = checked.select(
+        parts.append(checked.select(
             *[c for c in parsed.columns if c not in ("doc_kind",)],
             valid.alias("completes"), valid.alias("stored"),
             F.when(valid, F.coalesce(F.size(recs), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("records_count"),
-            F.when(~valid, F.lit("contract_violation")).alias("reason"),
+            F.when(is_success() & F.col("doc").isNull(), F.lit("unparseable_body"))
+            .when(~valid, F.lit("contract_violation")).alias("reason"),
             F.when(valid & F.lit(domain == "course_catalog"), keys).alias("course_keys"),
-        )
-        bad = sub.filter(F.col("doc").isNull()).select(
-            *[c for c in parsed.columns if c not in ("doc_kind",)],
-            F.lit(False).alias("completes"), F.lit(False).alias("stored"), F.lit(0).cast("bigint").alias("records_count"),
-            F.when(is_success(), F.lit("unparseable_body")).alias("reason"),
-            F.lit(None).cast("array<string>").alias("course_keys"),
-        )
-        parts += [good, bad]
+        ))
     pages = parts[0]
     for p in parts[1:]:
         pages = pages.unionByName(p)
