@@ -28,3 +28,31 @@ CASES = [
 def test_matches_sql(spark, data_root, tables, job, sql):
     folder = f"{data_root}/{tables}"
     assert_same(job(spark, folder), folder, sql) > 0
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_reclaim_stale_runs(spark, data_root, tables):
+    import datetime as dt
+
+    from tests import brute
+
+    folder = f"{data_root}/{tables}"
+    got = {r.vendor: (r.run_id, r.stale, r.run_failed) for r in jobs.reclaim_stale(spark, folder).collect()}
+    events = sorted(brute.rows(folder, "ledger_events"), key=lambda e: e["seq"])
+    registered = {e["run_id"] for e in events if e["entity"] == "run" and e["op"] == "register"}
+    status = {r: "running" for r in registered}
+    for e in events:
+        if e["entity"] == "run" and e["op"] == "update" and e["run_id"] in registered:
+            status[e["run_id"]] = e["status"]
+    as_of = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
+    want = {}
+    for lease in brute.rows(folder, "vendor_leases"):
+        ttl = 14400 if lease["vendor"] in ("harvard_hmm", "harvard_spark") else 3600
+        seen = lease["heartbeat_at"] if lease["heartbeat_at"] is not None else lease["acquired_at"]
+        try:
+            instant = dt.datetime.fromisoformat(seen)
+            stale = instant.tzinfo is None or instant < as_of - dt.timedelta(seconds=ttl)
+        except (TypeError, ValueError):
+            stale = True
+        want[lease["vendor"]] = (lease["run_id"], stale, stale and status.get(lease["run_id"]) == "running")
+    assert got == want
