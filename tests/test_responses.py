@@ -91,3 +91,24 @@ def test_course_keys(spark, data_root):
 def test_profiles_match_sql(spark, data_root, tables, job, sql):
     folder = f"{data_root}/{tables}"
     assert_same(job(spark, folder), folder, sql) > 0
+
+
+@pytest.mark.parametrize("tables", FOLDERS)
+def test_failure_summary(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    classes = brute.classify(folder)
+    groups = {}
+    for r in brute.distinct(brute.rows(folder, "api_responses"), "response_id"):
+        if r["response_id"] not in classes:
+            continue
+        vendor, kind, retry = classes[r["response_id"]]
+        g = groups.setdefault((vendor, r["data_domain"], kind, retry), [0, set(), None, None])
+        g[0] += 1
+        g[1].add(r["run_id"])
+        g[2] = r["fetched_at"] if g[2] is None else min(g[2], r["fetched_at"])
+        g[3] = r["fetched_at"] if g[3] is None else max(g[3], r["fetched_at"])
+    want = {k: (v[0], len(v[1]), v[2].replace(tzinfo=None), v[3].replace(tzinfo=None)) for k, v in groups.items()}
+    got = {(r.vendor, r.data_domain, r.kind, r.retryable): (r.failures, r.runs, r.first_at.replace(tzinfo=None),
+                                                            r.last_at.replace(tzinfo=None))
+           for r in jobs.failure_summary(spark, folder).collect()}
+    assert got == want
