@@ -56,3 +56,24 @@ def test_reclaim_stale_runs(spark, data_root, tables):
             stale = True
         want[lease["vendor"]] = (lease["run_id"], stale, stale and status.get(lease["run_id"]) == "running")
     assert got == want
+
+
+def test_retention_snapshot(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from landfall.operators import ledger as ops
+
+    folder = f"{data_root}/sf0.01"
+    events = spark.read.parquet(f"{folder}/ledger_events.parquet")
+    plan = jobs.purge_plan(ops.runs(events), spark.read.parquet(f"{folder}/vendor_leases.parquet"),
+                           jobs.AS_OF, jobs.RETENTION_DAYS)
+    purged = {r.run_id for r in plan.filter("purged").select("run_id").collect()}
+    assert purged
+    kept = jobs.retained_events(events, plan)
+    scoped = kept.filter(F.col("entity").isin("run", "page", "course", "domain"))
+    assert not {r.run_id for r in scoped.select("run_id").distinct().collect()} & purged
+    files = events.filter(F.col("entity") == "source_file")
+    assert kept.filter(F.col("entity") == "source_file").count() == files.count()
+    expected = events.filter(~(F.col("entity").isin("run", "page", "course", "domain")
+                               & F.col("run_id").isin(*purged))).count()
+    assert kept.count() == expected
