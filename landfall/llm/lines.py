@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.arrow import SPACES
+from landfall.llm.components import stored
 from landfall.llm.filters import collect_bits, contains, positions
-from landfall.session import fresh_output
 from landfall.sources.tables import read_table
 
 
@@ -74,12 +74,12 @@ def repeated_lines(documents: DataFrame, min_documents: int, keep_first: bool) -
                 ["doc_id", "text_hash", "line", "key", "first"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    at = fresh_output(spark, "line-suspects")
-    texts.mapInArrow(suspects, f"doc_id {kind}, text_hash bigint, line int, key binary, first boolean").write.parquet(at)
-    found = spark.read.parquet(at)
+    found = stored(texts.mapInArrow(
+        suspects, f"doc_id {kind}, text_hash bigint, line int, key binary, first boolean"), "line-suspects")
     counted = found.groupBy("key").agg(
         F.count_if("first").alias("documents"), F.min(F.struct("doc_id", "text_hash", "line")).alias("home"))
-    drops = found.join(counted.filter(F.col("documents") >= min_documents), "key")
+    common = stored(counted.filter(F.col("documents") >= min_documents), "common-lines")
+    drops = found.join(common, "key")
     if keep_first:
         drops = drops.filter(~F.struct("doc_id", "text_hash", "line").eqNullSafe(F.col("home")))
     return drops.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("dropped"))
