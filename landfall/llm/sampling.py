@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: More labels than this can't be fitted on the driver.
+MAX_LABELS = 4096
+
+
 def labelled_sample(labelled: DataFrame, label: str, per_label: int, characters: int) -> DataFrame:
     """About `per_label` texts of at most `characters` for each value of `label`, nulls left out.
 
     The draw depends on the texts alone, so copies count once and reruns agree.
     """
     usable = labelled.filter(F.col(label).isNotNull() & F.length("text").between(1, characters)).select("text", label)
-    counts = usable.groupBy(label).count()
+    counts = usable.groupBy(label).count().limit(MAX_LABELS + 1).collect()
+    if len(counts) > MAX_LABELS:
+        raise ValueError(f"more than {MAX_LABELS} different labels")
+    if not counts:
+        return usable
+    share = F.create_map(*[F.lit(value) for name, count in counts for value in (name, float(per_label) / count)])
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return usable.join(counts, label).filter(chance < F.lit(float(per_label)) / F.col("count")).select(
-        "text", label).distinct()
+    return usable.filter(chance < F.element_at(share, F.col(label))).distinct()
