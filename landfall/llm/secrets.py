@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.llm.components import stored
 from landfall.llm.expressions import bind
 from landfall.sources.tables import read_table
 
@@ -98,7 +99,7 @@ def findings(versions: DataFrame, ledger: DataFrame, rules: tuple[SecretRule, ..
     """Every row of `versions` with `secrets`, the spans the ledger holds for its text."""
     kinds = [rule.kind for rule in rules]
     hits = ledger.select("blob", F.explode("spans").alias("span")).filter(F.col("span.kind").isin(kinds))
-    hits = hits.groupBy("blob").agg(F.sort_array(F.collect_set("span")).alias("secrets"))
+    hits = stored(hits.groupBy("blob").agg(F.sort_array(F.collect_set("span")).alias("secrets")), "secret-findings")
     addressed = versions.withColumn("secrets_blob", address(F.col("text")))
     joined = addressed.join(hits, addressed["secrets_blob"] == hits["blob"], "left")
     empty = F.array().cast("array<struct<start:bigint,rank:int,kind:string,end:bigint>>")
