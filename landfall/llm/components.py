@@ -21,15 +21,15 @@ def connected(edges: DataFrame) -> DataFrame:
     Each round takes the smallest label among the neighbours and then that label's own, so
     the reach of a label doubles with every round.
     """
-    both = stored(edges.union(edges.select("b", "a")).distinct(), "edges")
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")).withColumn(
-        "label", F.least("node", "label"))
-    labels = stored(labels.withColumn("moved", F.lit(True)), "labels")
+    both = stored(edges.union(edges.select("b", "a")), "edges")
+    first = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
+    labels = stored(first.select("node", F.least("node", "label").alias("label"), F.lit(True).alias("moved")), "labels")
     while not labels.filter("moved").isEmpty():
-        near = both.join(labels.select(F.col("node").alias("b"), "label"), "b").groupBy(F.col("a").alias("node")).agg(
-            F.min("label").alias("near"))
-        lower = labels.join(near, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
+        near = both.join(labels.select(F.col("node").alias("b"), "label"), "b").select(F.col("a").alias("node"), "label", F.lit(None).alias("old"))
+        lower = labels.select("node", "label", F.col("label").alias("old")).union(near).groupBy("node").agg(
+            F.min("label").alias("label"), F.min("old").alias("old"))
         above = labels.select(F.col("node").alias("label"), F.col("label").alias("above"))
+        lowest = F.least("label", "above")
         labels = stored(lower.join(above, "label").select(
-            "node", F.least("label", "above").alias("label"), (F.least("label", "above") != F.col("old")).alias("moved")), "labels")
+            "node", lowest.alias("label"), (lowest != F.col("old")).alias("moved")), "labels")
     return labels.select("node", "label")

@@ -21,10 +21,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.arrow import mix, slices, tokenize, windows
@@ -35,7 +36,9 @@ from landfall.sources.tables import read_table
 #: The most frequent n-grams come last in every document's order; the list has at most so many.
 FREQUENT_LIMIT = 1 << 20
 FREQUENT_FROM = 24
+#: A signature has so many 64-bit words; folded to a sketch it is small enough to travel with every region.
 SIGNATURE_WORDS = 32
+SKETCH_WORDS = 4
 ID_BITS = 24
 
 
@@ -110,15 +113,24 @@ def profiles(documents: DataFrame, width: int, percent: int, frequent: np.ndarra
 
 
 def regions(sets: DataFrame, percent: int) -> DataFrame:
-    """Which sets meet in which region: a shared n-gram and a ring of sizes; `home` is false for boundary copies."""
+    """Which sets meet in which region, a shared n-gram and a ring of sizes, and the region's pivot.
+
+    `home` is false for boundary copies.
+    """
     seeds = sets.select("id", "n_shingles", F.explode("prefix").alias("seed"))
     shared = seeds.groupBy("seed").count().filter("count > 1").select("seed")
     ring = F.floor(F.log("n_shingles") / math.log(100.001 / percent)).cast("int")
     placed = seeds.join(shared, "seed").select("id", "seed", F.explode(F.array(
         F.struct(ring.alias("ring"), F.lit(True).alias("home")), F.struct((ring + 1).alias("ring"), F.lit(False).alias("home")))).alias("place"))
     placed = placed.select("id", F.xxhash64("seed", "place.ring").alias("region"), "place.home")
-    busy = placed.groupBy("region").agg(F.count("*").alias("members"), F.max("home").alias("any")).filter("members > 1 and any")
-    return placed.join(busy.select("region"), "region")
+    busy = placed.groupBy("region").agg(F.count("*").alias("members"), F.max("home").alias("any"),
+                                        F.min_by("id", F.xxhash64("id", "region")).alias("pivot")).filter("members > 1 and any")
+    return placed.join(busy.select("region", "pivot"), "region")
+
+
+def folded(part: int) -> Column:
+    """One word of the sketch: parities of n-grams stay parities when words of the signature are XORed."""
+    return reduce(lambda x, y: x.bitwiseXOR(y), [F.get("signature", F.lit(i)) for i in range(part, SIGNATURE_WORDS, SKETCH_WORDS)])
 
 
 def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -186,10 +198,9 @@ def groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     sets = stored(own.select("id", "n_shingles", "prefix", "signature"), "sets")
     members = stored(regions(sets, percent), "regions")
 
-    pivots = members.groupBy("region").agg(F.min_by("id", F.xxhash64("id", "region")).alias("pivot"))
-    spokes = members.join(pivots, "region").filter("id != pivot")
     near = F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")
-    measured = stored(confirmed(plausible(spokes.select(*near), sets, percent), documents, width), "measured")
+    spokes = members.filter("id != pivot").select(*near)
+    measured = stored(confirmed(plausible(spokes, sets, percent), documents, width), "measured")
     is_link = 100 * F.col("common") >= percent * F.col("union")
     links = measured.filter(is_link).select("a", "b")
 
@@ -197,19 +208,22 @@ def groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     labelled = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
     split = labelled.groupBy("region").agg((F.min("label") != F.max("label")).alias("split")).filter("split").select("region")
     distance = measured.select("a", "b", (1 - F.col("common") / F.col("union")).alias("distance"))
-    open_members = labelled.join(split, "region").join(pivots, "region").select(
+    open_members = labelled.join(split, "region").select(
         "region", "id", "home", "label", *near).join(distance, ["a", "b"], "left").drop("a", "b")
-    open_members = stored(open_members, "open-members")
+    sketches = sets.select("id", "n_shingles", *[folded(part).alias(f"bits_{part}") for part in range(SKETCH_WORDS)])
+    open_members = stored(open_members.join(sketches, "id"), "open-members")
     left, right = open_members.alias("x"), open_members.alias("y")
     reach = 1 - percent / 100 + 1e-9
+    differing = sum((F.bit_count(F.col(f"x.bits_{part}").bitwiseXOR(F.col(f"y.bits_{part}"))) for part in range(SKETCH_WORDS)), F.lit(0))
     rest = left.join(right, (F.col("x.region") == F.col("y.region")) & (F.col("x.id") < F.col("y.id"))
                      & (F.col("x.label") != F.col("y.label")) & (F.col("x.home") | F.col("y.home"))
-                     & F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= reach, F.lit(True)))
+                     & F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= reach, F.lit(True))
+                     & (differing * (100 + percent) <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles"))))
     rest = plausible(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets, percent)
     rest = rest.join(measured.select("a", "b"), ["a", "b"], "left_anti")
     more = confirmed(rest, documents, width).filter(is_link).select("a", "b")
     final = connected(links.union(more)).withColumnRenamed("node", "id")
-    named = nodes.join(final, "id", "left").select(*key, F.coalesce("label", "id").alias("component_id"))
+    named = stored(nodes.join(final, "id", "left").select(*key, F.coalesce("label", "id").alias("component_id")), "groups")
     return profiled.select("doc_id", *key).join(named, key, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
