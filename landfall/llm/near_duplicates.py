@@ -37,7 +37,7 @@ from landfall.sources.tables import read_table
 FREQUENT_LIMIT = 1 << 20
 FREQUENT_FROM = 24
 #: A signature has so many 64-bit words; folded to a sketch it is small enough to travel with every region.
-SIGNATURE_WORDS = 32
+SIGNATURE_WORDS = 16
 SKETCH_WORDS = 4
 ID_BITS = 24
 
@@ -94,7 +94,7 @@ def profiles(documents: DataFrame, width: int, percent: int, frequent: np.ndarra
                     places = np.where(known[spot] == hashes, rank[spot] + 1, 0)
                 ordered = hashes[np.lexsort((hashes, places, rows))]
                 prefix = np.where(sizes, sizes + (-percent * sizes) // 100 + 1, 0)
-                bits = (mix(hashes) >> np.uint64(53)).astype(np.int64)
+                bits = (mix(hashes) >> np.uint64(64 - 10)).astype(np.int64)
                 parity = np.bincount(rows * (SIGNATURE_WORDS * 64) + bits, minlength=part.num_rows * SIGNATURE_WORDS * 64) & 1
                 signature = np.packbits(parity.astype(np.uint8)).view(np.int64)
                 sums = np.concatenate([np.zeros((2, 1), np.uint64), np.cumsum([hashes, mix(hashes + np.uint64(1))], 1, np.uint64)], 1)
@@ -193,9 +193,8 @@ def groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     profiled = stored(profiles(documents, width, percent, frequent_shingles(documents, width)), "profiles")
     key = ["n_shingles", "key_a", "key_b"]
     filled = profiled.filter("n_shingles > 0")
-    nodes = filled.groupBy(*key).agg(F.min("doc_id").alias("id"))
-    own = filled.withColumnRenamed("doc_id", "id").join(nodes, [*key, "id"]).dropDuplicates(["id"])
-    sets = stored(own.select("id", "n_shingles", "prefix", "signature"), "sets")
+    sets = stored(filled.groupBy(*key).agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"),
+                                           F.first("signature").alias("signature")), "sets")
     members = stored(regions(sets, percent), "regions")
 
     near = F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")
@@ -223,7 +222,7 @@ def groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     rest = rest.join(measured.select("a", "b"), ["a", "b"], "left_anti")
     more = confirmed(rest, documents, width).filter(is_link).select("a", "b")
     final = connected(links.union(more)).withColumnRenamed("node", "id")
-    named = stored(nodes.join(final, "id", "left").select(*key, F.coalesce("label", "id").alias("component_id")), "groups")
+    named = stored(sets.join(final, "id", "left").select(*key, F.coalesce("label", "id").alias("component_id")), "groups")
     return profiled.select("doc_id", *key).join(named, key, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
