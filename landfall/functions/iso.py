@@ -25,7 +25,7 @@ _DATE = (
 _TIME = r"(\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?"
 # Zone: Z or a signed offset.
 _ZONE = r"(Z|([+-])(\d{2})(?::?(\d{2})(?::?(\d{2})(?:\.(\d{1,6}))?)?)?)?"
-ISO_PATTERN = rf"^{_DATE}(?:.{_TIME}{_ZONE})?$"
+ISO_PATTERN = rf"^{_DATE}(?:.{_TIME}{_ZONE})?\z"
 
 
 def _group(text: Column, idx: int) -> Column:

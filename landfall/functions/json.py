@@ -25,8 +25,13 @@ from pyspark.sql.types import StringType
 _BOM = "\ufeff"
 
 
+def storable(text: str) -> str:
+    """The text with each lone surrogate, which UTF-8 cannot hold, as a replacement character."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace") if not text.isascii() else text
+
+
 def canonical_text(raw: bytes | None) -> str | None:
-    """Strict-JSON canonical text of one body, or None when it does not parse."""
+    """Strict-JSON canonical text of one body, or None when it does not parse or nests too deeply."""
     if raw is None:
         return None
     try:
@@ -37,9 +42,9 @@ def canonical_text(raw: bytes | None) -> str | None:
         text = text[1:]
     try:
         value = json.loads(text)
-    except ValueError:
+        return storable(json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=True))
+    except (ValueError, RecursionError):
         return None
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=True)
 
 
 @F.pandas_udf(StringType())

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from landfall.functions.json import storable
 from landfall.functions.text import MASK
 
 # Words that mark a parameter key as secret.
@@ -42,17 +43,15 @@ def _mask(value, masked: list):
 
 def redact_params_text(text: str | None) -> tuple[str | None, list[str]]:
     """(redacted JSON text, masked string values) of one parameter object."""
-    if text is None:
-        return None, []
+    masked: list[str] = []
     try:
-        value = json.loads(text)
-    except ValueError:
+        value = json.loads(text) if text is not None else None
+        if not isinstance(value, dict):
+            return None, []
+        redacted = json.dumps(_mask(value, masked), ensure_ascii=False, separators=(",", ":"), allow_nan=True)
+    except (ValueError, RecursionError):
         return None, []
-    if not isinstance(value, dict):
-        return None, []
-    masked: list[str] = []
-    out = _mask(value, masked)
-    return json.dumps(out, ensure_ascii=False, separators=(",", ":"), allow_nan=True), masked
+    return storable(redacted), [storable(found) for found in masked]
 
 
 _RESULT = StructType([

@@ -49,8 +49,8 @@ def pages_to_store(candidates: DataFrame) -> DataFrame:
     return latest_version(clustered_by_page(candidates.filter(~F.col("empty"))), PAGE_KEY).drop("empty")
 
 
-def write_pages(pages: DataFrame, path: str) -> None:
-    """Write pages partitioned by vendor, domain, ingestion date and run.
+def write_pages(pages: DataFrame, path: str) -> DataFrame:
+    """Write pages partitioned by vendor, domain, ingestion date and run, and read them back.
 
     Partitions are replaced as a whole (dynamic overwrite), so rewriting a
     run's pages replaces every page key of that run.
@@ -61,6 +61,7 @@ def write_pages(pages: DataFrame, path: str) -> None:
         .partitionBy(*PAGE_PARTITIONS)
         .parquet(path)
     )
+    return pages.sparkSession.read.schema(pages.schema).parquet(path)
 
 
 def manifest_rows(pages: DataFrame) -> DataFrame:

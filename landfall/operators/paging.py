@@ -36,7 +36,15 @@ def int_param(p: Column, name: str) -> Column:
     """A request parameter as a whole number: a JSON integer or a string of digits."""
     v = vget(p, f'$["{name}"]')
     s = as_string(v)
-    return F.coalesce(as_int(v), F.when(s.rlike(r"^[0-9]+$"), s.cast("bigint")))
+    return F.coalesce(as_int(v), F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("bigint")))
+
+
+def _join_buckets(df: DataFrame, buckets: DataFrame, chain: Sequence[str]) -> DataFrame:
+    """Give each row its bucket's values; parts of a chain's key may be null, such as the course of a catalog."""
+    keys = [*chain, "_bucket"]
+    renamed = buckets.withColumnsRenamed({key: f"_key_{key}" for key in keys})
+    same = [F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in keys]
+    return df.join(renamed, same, "left").drop(*[f"_key_{key}" for key in keys])
 
 
 def next_landed(df: DataFrame, chain: Sequence[str], order: str, width: int) -> DataFrame:
@@ -48,7 +56,7 @@ def next_landed(df: DataFrame, chain: Sequence[str], order: str, width: int) ->
     firsts = df.groupBy(*chain, "_bucket").agg(F.min(order).alias("_first"))
     following = Window.partitionBy(*chain).orderBy("_bucket")
     firsts = firsts.withColumn("_next_bucket_first", F.lead("_first").over(following)).drop("_first")
-    joined = df.join(firsts, [*chain, "_bucket"], "left")
+    joined = _join_buckets(df, firsts, chain)
     return joined.withColumn(
         "next_landed", F.coalesce(F.col("_next_in_bucket"), F.col("_next_bucket_first"))
     ).drop("_bucket", "_next_in_bucket", "_next_bucket_first")
@@ -62,7 +70,7 @@ def running_total(df: DataFrame, chain: Sequence[str], order: str, value: str, w
     sums = df.groupBy(*chain, "_bucket").agg(F.sum(value).alias("_bucket_sum"))
     before = Window.partitionBy(*chain).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.withColumn("_before", F.coalesce(F.sum("_bucket_sum").over(before), F.lit(0))).drop("_bucket_sum")
-    joined = df.join(sums, [*chain, "_bucket"], "left")
+    joined = _join_buckets(df, sums, chain)
     return joined.withColumn(name, (F.col("_before") + F.col("_in_bucket")).cast("bigint")).drop(
         "_bucket", "_in_bucket", "_before"
     )
@@ -85,14 +93,14 @@ def query_starts(url: Column) -> Column:
     query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
     pairs = F.split(query, "&")
     named = F.filter(pairs, lambda p: p.startswith("start=") & (F.length(p) > 6))
-    return F.transform(named, lambda p: F.try_url_decode(F.substring(p, 7, 1 << 20)))
+    return F.transform(named, lambda p: F.try_url_decode(F.substr(p, F.lit(7))))
 
 
 def single_start(url: Column) -> Column:
     """The one all-digit 'start' of a URL's query, else null."""
     starts = query_starts(url)
     only = F.try_element_at(starts, F.lit(1))
-    return F.when((F.size(starts) == 1) & only.rlike(r"^[0-9]+$"), only.cast("bigint"))
+    return F.when((F.size(starts) == 1) & only.rlike(r"^[0-9]+\z"), only.try_cast("bigint"))
 
 
 # Continuation rules. Each takes the parsed page and returns named columns.
@@ -176,7 +184,7 @@ def cursor_rule(doc: Column, start: Column) -> dict[str, Column]:
     )
     value = (
         F.when(k == "int", as_int(nxt))
-        .when((k == "string") & text.rlike(r"^[0-9]+$"), text.cast("bigint"))
+        .when((k == "string") & text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
         .when(k == "string", single_start(text))
     )
     error = ~stop & (value.isNull() | (value <= start))

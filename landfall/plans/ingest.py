@@ -79,10 +79,9 @@ def _record(spark: SparkSession, folder: str, pages: DataFrame, job: str) -> Dat
     dated = pages.join(ingestion_dates(tables.run_options(spark, folder)), "run_id", "left")
     stored = dated.filter("stored").withColumn(
         "request_parameters", redact_params(F.col("request_parameters")).getField("parameters"))
-    landing.write_pages(landing.clustered_by_page(stored.select(
+    written = landing.write_pages(landing.clustered_by_page(stored.select(
         *landing.PAGE_KEY, "response_id", "window_start", "fetched_at", "request_parameters", "records_count",
         "body")), f"{out}/pages")
-    written = spark.read.parquet(f"{out}/pages")
     manifests = landing.manifest_rows(written.withColumn("sha256", F.sha2("body", 256)))
     manifests.write.partitionBy(*landing.PAGE_PARTITIONS).json(f"{out}/manifests")
     dated.filter(~F.col("stored")).select(
@@ -473,7 +472,7 @@ def harvard(spark: SparkSession, folder: str) -> DataFrame:
     dated = landable.join(ingestion_dates(tables.run_options(spark, folder)), "run_id", "left")
     dated.write.partitionBy("vendor", "data_domain", "ingestion_date", "run_id").parquet(f"{out}/landed")
     fresh.filter(F.col("reason").isNotNull()).drop("raw_payload").write.parquet(f"{out}/quarantine")
-    landed = spark.read.parquet(f"{out}/landed")
+    landed = spark.read.schema(dated.schema).parquet(f"{out}/landed")
     per_run_files = landed.groupBy("run_id").agg(F.count("*").alias("files_landed"))
     rejected = fresh.filter(F.col("reason").isNotNull()).groupBy("run_id").agg(F.count("*").alias("files_rejected"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from landfall.functions.json import parse_body
+from landfall.functions.params import redact_params
 from landfall.operators import landing, records
 from landfall.plans.responses import ingestion_dates
 from landfall.session import fresh_output, use_utc
@@ -55,7 +56,8 @@ def land_response_stream(spark: SparkSession, folder: str, out: str, max_files:
         ok = F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
         cands = batch.filter(ok & F.col("body").isNotNull() & (F.octet_length("body") > 0)).join(dates, "run_id", "left")
         best = latest_version(cands.select(*landing.PAGE_KEY, "response_id", "fetched_at", "request_parameters", "body"),
-                              landing.PAGE_KEY)
+                              landing.PAGE_KEY).withColumn(
+            "request_parameters", redact_params(F.col("request_parameters")).getField("parameters"))
         new = _newer(best, _read_or_none(spark, log)).withColumn("batch_id", F.lit(batch_id)).cache()
         new.write.mode("append").partitionBy(*landing.PAGE_PARTITIONS).parquet(log)
         touched = new.select(*landing.MANIFEST_FOLDER).distinct()
