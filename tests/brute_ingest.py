@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tests import brute
+from tests.levelup_pages import violations
 
 
 def open_runs(folder, vendor):
@@ -115,8 +116,6 @@ def fams(folder):
 
 
 def levelup(folder):
-    from tests.contract_models import violations
-
     runs = open_runs(folder, "levelup")
     best = {}
     for r in brute.distinct(brute.rows(folder, "api_responses"), "response_id"):
@@ -171,39 +170,8 @@ def levelup(folder):
     return out
 
 
-def _cursor_error(vendor, domain, doc, p):
-    from tests.brute_paging import _one_start, _param
-    if domain not in ("course_catalog", "learning_history"):
-        return False
-    if vendor == "coursera":
-        paging = doc.get("paging")
-        value = paging.get("next") if isinstance(paging, dict) else None
-        if not isinstance(paging, dict) or value is None or value == "" or value is False:
-            return False
-        if isinstance(value, int) and not isinstance(value, bool):
-            nxt = value
-        elif isinstance(value, str):
-            nxt = int(value) if value.isascii() and value.isdigit() else _one_start(value)
-        else:
-            nxt = None
-        return nxt is None or nxt <= p["page_offset"]
-    start = _param(p["params"], "start")
-    paging = doc.get("paging")
-    links = paging.get("links") if isinstance(paging, dict) else None
-    if not isinstance(links, list):
-        return True
-    link = next((x for x in links if isinstance(x, dict) and x.get("rel") == "next"), None)
-    if link is None:
-        return False
-    href = link.get("href")
-    value = _one_start(href) if isinstance(href, str) else None
-    return value is None or start is None or value <= start
-
-
-def catalog_vendor(folder, vendor):
-    import json as _json
-    from tests.brute_planning import _start
-
+def catalog_vendor(folder, vendor, bad_cursors, rejected_runs):
+    """The roll-up, given the responses with a malformed cursor and the runs whose history start is refused."""
     runs = open_runs(folder, vendor)
     best = {}
     for r in brute.distinct(brute.rows(folder, "api_responses"), "response_id"):
@@ -217,13 +185,12 @@ def catalog_vendor(folder, vendor):
         ok = brute.ok(r["http_status"])
         doc, parsed = brute.parse(r["body"]) if ok else (None, False)
         stored = ok and parsed and isinstance(doc, dict)
-        p = dict(r, params=_json.loads(r["request_parameters"]))
-        done = stored and not _cursor_error(vendor, r["data_domain"], doc, p)
+        done = stored and r["response_id"] not in bad_cursors
         status = "completed" if done else ("terminal_failed" if ok else (
             "retryable_failed" if _retryable(vendor, r["http_status"]) else "terminal_failed"))
         elements = doc.get("elements") if stored else None
         recs = elements if isinstance(elements, list) else []
-        pages.append(dict(p, status=status, count=len(recs), recs=recs if done else []))
+        pages.append(dict(r, status=status, count=len(recs), recs=recs if done else []))
     chain = ["run_id", "data_domain", "course_id"] + (["window_start"] if vendor == "linkedin" else [])
     first = {}
     for p in pages:
@@ -231,18 +198,13 @@ def catalog_vendor(folder, vendor):
             c = tuple(p[x] for x in chain)
             first[c] = min(first.get(c, p["page_offset"]), p["page_offset"])
     pages = [p for p in pages if p["page_offset"] <= first.get(tuple(p[x] for x in chain), p["page_offset"])]
-    opts = {o["run_id"]: o for o in brute.rows(folder, "run_options")}
     out = {}
     for run in runs:
         mine = [p for p in pages if p["run_id"] == run]
         cat = [p for p in mine if p["data_domain"] == "course_catalog"]
         cat_failed = any(p["status"] != "completed" for p in cat)
         hist_failed = any(p["status"] != "completed" for p in mine if p["data_domain"] == "learning_history")
-        if vendor == "linkedin":
-            o = opts.get(run)
-            start = _start(o["history_start"]) if o else None
-            if start is None or (o and start > o["started_at"]):
-                hist_failed = True
+        hist_failed = hist_failed or run in rejected_runs
         done = bool(cat) and not cat_failed
         courses = set()
         if done:

@@ -1,11 +1,8 @@
-"""Plain-Python statements of the planning jobs, for comparison with Spark."""
+"""The class filters in plain Python, for comparison with Spark."""
 
 from __future__ import annotations
 
 import datetime as dt
-import math
-from string import Formatter
-from urllib.parse import parse_qsl, quote, quote_plus
 
 from tests import brute
 
@@ -13,62 +10,6 @@ STATUSES = {"PLANNING", "ASSIGNED", "REVIEWING", "CANCELLED", "DECLINED", "INPRO
             "TRAINING_COMPLETED", "PENDING_CLOSE", "CLOSED"}
 
 
-def _start(value):
-    if value is None:
-        return None
-    if value.isascii() and value.isdigit():
-        return dt.datetime.fromtimestamp(int(value) / 1000, dt.timezone.utc)
-    try:
-        parsed = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
-    except ValueError:
-        return None
-    return parsed.astimezone(dt.timezone.utc) if parsed.tzinfo else None
-
-
-def windows(folder):
-    out = []
-    for o in brute.rows(folder, "run_options"):
-        if o["vendor"] != "linkedin":
-            continue
-        start, end = _start(o["history_start"]), o["started_at"]
-        if start is None or start > end:
-            continue
-        k, ws = 1, start
-        while ws < end:
-            days = min(14, max(1, math.ceil((end - ws).total_seconds() / 86400)))
-            out.append((o["run_id"], k, ws, days, ws + dt.timedelta(days=days)))
-            ws += dt.timedelta(days=days)
-            k += 1
-    return out
-
-
-def render_path(template, content_id, org_id):
-    try:
-        parsed = list(Formatter().parse(template))
-    except (ValueError, TypeError):
-        return None, True
-    fields = {f for _, f, spec, conv in parsed if f is not None and not spec and conv is None}
-    named = {f for _, f, _, _ in parsed if f is not None}
-    if named != fields or not named <= {"org_id", "content_id"} or "content_id" not in named:
-        return None, True
-    if "org_id" in named and org_id is None:
-        return None, True
-    return template.format(org_id=quote(org_id or "", safe=""), content_id=quote(content_id, safe="")), False
-
-
-def render_query(template, urn):
-    if template is None or template.count("{urn}") != 1:
-        return None, True
-    rest = template.replace("{urn}", "")
-    if "{" in rest or "}" in rest:
-        return None, True
-    query = template[1:] if template.startswith("?") else template
-    pairs = parse_qsl(query.replace("{urn}", quote_plus(urn)), keep_blank_values=True)
-    if not pairs or len({k for k, _ in pairs}) != len(pairs):
-        return None, True
-    return dict(pairs), False
-
-
 def _ymd(text):
     if not isinstance(text, str) or len(text) != 8 or not text.isdigit():
         return None

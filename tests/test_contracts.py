@@ -1,4 +1,4 @@
-"""LevelUP contract checks against pydantic models of the same contracts."""
+"""LevelUP contract checks against a plain walk over the same pages."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from landfall.plans import contracts as jobs
 from tests import brute
-from tests.contract_models import violations
+from tests.levelup_pages import violations
 
 
 def expected(folder: str, domain: str) -> set[tuple]:
@@ -25,7 +25,7 @@ def expected(folder: str, domain: str) -> set[tuple]:
     ("course_catalog", jobs.course_violations),
     ("learning_history", jobs.enrollment_violations),
 ])
-def test_violations_match_model(spark, data_root, tables, domain, job):
+def test_violations(spark, data_root, tables, domain, job):
     folder = f"{data_root}/{tables}"
     got = {(r.response_id, r.path, r.code) for r in job(spark, folder).collect()}
     want = expected(folder, domain)

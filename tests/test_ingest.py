@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from landfall.plans import ingest
+from landfall.operators import planning
+from landfall.plans import ingest, paging
+from landfall.sources import tables as tables_of
 from tests import brute_ingest as brute
 
 DOMAINS = {
@@ -51,5 +54,9 @@ def test_levelup(spark, data_root, tables):
 @pytest.mark.parametrize("vendor", ["coursera", "linkedin"])
 def test_catalog_vendors(spark, data_root, tables, vendor):
     folder = f"{data_root}/{tables}"
-    job = ingest.coursera if vendor == "coursera" else ingest.linkedin
-    assert _rows(job(spark, folder)) == brute.catalog_vendor(folder, vendor)
+    job, audit = {"coursera": (ingest.coursera, paging.coursera), "linkedin": (ingest.linkedin, paging.linkedin)}[vendor]
+    bad_cursors = {r.response_id for r in audit(spark, folder).filter("cursor_error").collect()}
+    start = planning.history_start(F.col("history_start"))
+    refused = tables_of.run_options(spark, folder).filter(start.isNull() | (start > F.col("started_at")))
+    rejected = {r.run_id for r in refused.collect()} if vendor == "linkedin" else set()
+    assert _rows(job(spark, folder)) == brute.catalog_vendor(folder, vendor, bad_cursors, rejected)

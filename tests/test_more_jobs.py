@@ -11,7 +11,7 @@ import pytest
 
 from landfall.plans import contracts, landing, responses
 from tests import brute
-from tests.contract_models import MODELS, violations
+from tests.levelup_pages import declared, violations
 from tests.oracle import assert_same
 
 FOLDERS = ["sf0.01", "odd"]
@@ -116,20 +116,13 @@ def test_drift(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
     got = {(r.response_id, r.path) for r in contracts.drift(spark, folder).collect()}
     want = set()
-    for domain, key in (("course_catalog", "courses"), ("learning_history", "enrollments")):
+    for domain, key, shape in (("course_catalog", "courses", "course"), ("learning_history", "enrollments", "enrollment")):
         for r, doc in _valid_pages(folder, domain):
-            model = MODELS[domain].model_validate(doc)
-            declared_env = {"totalItems", "total_items", "returnedItems", "returned_items", "limit", "offset", key}
-            want |= {(r["response_id"], k) for k in doc if k not in declared_env}
-            for i, rec in enumerate(getattr(model, key)):
-                raw = doc[key][i]
-                names = set(type(rec).model_fields)
-                spelled = names | {type(rec).model_fields[n].alias for n in names}
-                want |= {(r["response_id"], f"{key}.{i}.{k}") for k in raw if k not in spelled}
-                if domain == "course_catalog":
-                    dur = raw.get("expireDuration", raw.get("expire_duration"))
-                    want |= {(r["response_id"], f"{key}.{i}.expireDuration.{k}") for k in dur
-                             if k not in ("years", "months", "days", "hours")}
+            want |= {(r["response_id"], k) for k in doc.keys() - declared(domain)}
+            for i, rec in enumerate(doc[key]):
+                want |= {(r["response_id"], f"{key}.{i}.{k}") for k in rec.keys() - declared(shape)}
+                duration = rec.get("expireDuration", rec.get("expire_duration")) or {}
+                want |= {(r["response_id"], f"{key}.{i}.expireDuration.{k}") for k in duration.keys() - declared("duration")}
     assert got == want
 
 

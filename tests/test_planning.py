@@ -1,38 +1,97 @@
-"""Planning jobs against plain-Python statements of the same rules."""
+"""Planning: worked examples of each rule, and what must hold for every row of the tables."""
 
 from __future__ import annotations
 
+import datetime as dt
+from urllib.parse import quote
+
 import pytest
+from pyspark.sql import functions as F
 
+from landfall.operators import planning
 from landfall.plans import planning as jobs
-from landfall.plans import responses
+from landfall.sources import tables as tables_of
 from tests import brute_planning as brute
 
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("start, expected", [
+    ("2025-03-01T00:00:00+00:00", [("03-01", 14), ("03-15", 14), ("03-29", 3)]),
+    ("1743379200000", [("03-31", 1)]),
+    ("2025-03-31T14:00:00+02:00", []),
+    ("2025-04-01T00:00:00Z", []),
+    ("2025-03-01T00:00:00", []),
+    ("soon", []),
+    (None, []),
+])
+def test_windows_of_one_run(spark, start, expected):
+    """The run started on 31 March 2025 at noon."""
+    options = spark.createDataFrame([("r", start)], "run_id string, history_start string").withColumn(
+        "started_at", F.lit("2025-03-31 12:00:00").cast("timestamp"))
+    found = planning.history_windows(options).orderBy("window_index").select(
+        F.date_format("window_start", "MM-dd"), "duration_days").collect()
+    assert [tuple(r) for r in found] == expected
+
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_history_windows(spark, data_root, tables):
+@pytest.mark.parametrize("tables", FOLDERS)
+def test_windows_cover_the_history(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
-    got = sorted((r.run_id, r.window_index, r.window_start.replace(tzinfo=None), r.duration_days,
-                  r.window_end.replace(tzinfo=None)) for r in jobs.windows(spark, folder).collect())
-    want = sorted((a, b, c.replace(tzinfo=None), d,
-                   e.replace(tzinfo=None)) for a, b, c, d, e in brute.windows(folder))
-    assert got == want
+    ends = {r.run_id: r.started_at for r in tables_of.run_options(spark, folder).collect()}
+    runs = {}
+    for r in jobs.windows(spark, folder).orderBy("run_id", "window_index").collect():
+        runs.setdefault(r.run_id, []).append(r)
+    assert runs
+    for run_id, found in runs.items():
+        assert [r.window_index for r in found] == list(range(1, len(found) + 1))
+        assert all(r.window_end == after.window_start and r.duration_days == 14 for r, after in zip(found, found[1:]))
+        assert found[-1].window_start < ends[run_id] <= found[-1].window_end
+        assert found[-1].window_end - ends[run_id] < dt.timedelta(days=1)
+
+
+@pytest.mark.parametrize("template, org, expected", [
+    ("/orgs/{org_id}/courses/{content_id}", "o 1", "/orgs/o%201/courses/a%2Fb"),
+    ("/courses/{content_id}", None, "/courses/a%2Fb"),
+    ("/courses/{{{content_id}}}", None, "/courses/{a%2Fb}"),
+    ("/orgs/{org_id}/courses/{content_id}", None, None),
+    ("/courses/{content_id:>9}", None, None),
+    ("/courses/{other}/{content_id}", None, None),
+    ("/courses/{content_id", None, None),
+    ("/courses", None, None),
+    (None, None, None),
+])
+def test_path_template(spark, template, org, expected):
+    row = spark.createDataFrame([(template, "a/b", org)], "template string, content string, org string")
+    found = row.select(planning.render_path(F.col("template"), F.col("content"), F.col("org"))).first()[0]
+    assert (found.path, found.error) == (expected, expected is None)
+
+
+@pytest.mark.parametrize("template, expected", [
+    ("?ids={urn}&q=a+b", {"ids": "urn:1&x=2", "q": "a b"}),
+    ("flag&name=%41&ids=List({urn})", {"flag": "", "name": "A", "ids": "List(urn:1&x=2)"}),
+    ("ids={urn}&ids=3", None),
+    ("a={urn}&b={urn}", None),
+    ("a={urn}&b={other}", None),
+    ("a=1", None),
+    (None, None),
+])
+def test_query_template(spark, template, expected):
+    row = spark.createDataFrame([(template, "urn:1&x=2")], "template string, urn string")
+    found = row.select(planning.render_query(F.col("template"), F.col("urn"))).first()[0]
+    assert (found.params, found.error) == (expected, expected is None)
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_detail_requests(spark, data_root, tables):
+@pytest.mark.parametrize("tables", FOLDERS)
+def test_detail_requests_name_their_course(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
-    opts = {o["run_id"]: o for o in brute.brute.rows(folder, "run_options")}
-    keys = {(r.response_id, r.pos): r for r in responses.course_key_rows(spark, folder).collect()}
-    for r in jobs.coursera_detail_requests(spark, folder).collect():
-        o = opts.get(keys[(r.response_id, r.pos)].run_id, {})
-        assert (r.path, r.error) == brute.render_path(o.get("detail_template"), r.course_id, o.get("org_id"))
-    for r in jobs.linkedin_detail_requests(spark, folder).collect():
-        o = opts.get(keys[(r.response_id, r.pos)].run_id, {})
-        assert (r.params, r.error) == brute.render_query(o.get("detail_template"), r.course_id)
+    paths = jobs.coursera_detail_requests(spark, folder).collect()
+    queries = jobs.linkedin_detail_requests(spark, folder).collect()
+    assert paths and queries
+    assert all((r.path is None) if r.error else quote(r.course_id, safe="") in r.path for r in paths)
+    assert all((r.params is None) if r.error else any(r.course_id in v for v in r.params.values()) for r in queries)
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("tables", FOLDERS)
 def test_selected_classes(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
     got = {tuple(r) for r in jobs.selected_classes(spark, folder).collect()}
