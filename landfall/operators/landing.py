@@ -9,16 +9,24 @@ and hashed, never re-serialised.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.sources.responses import latest_version
+from landfall.sources.tables import read_if_present
 
 PAGE_KEY = ["vendor", "data_domain", "ingestion_date", "run_id", "course_id", "page_offset"]
 PAGE_PARTITIONS = ["vendor", "data_domain", "ingestion_date", "run_id"]
 MANIFEST_FOLDER = ["vendor", "data_domain", "ingestion_date", "run_id", "course_id"]
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null keys are equal, such as the course of a catalog page."""
+    return left.join(right, [left[key].eqNullSafe(right[key]) for key in keys], how)
+
+
 def page_file_name(offset) -> F.Column:
     """'offset=' plus the offset zero-padded to at least 6 digits, plus '.json'."""
     return F.concat(F.lit("offset="), F.format_string("%06d", offset), F.lit(".json"))
@@ -52,9 +60,14 @@ def pages_to_store(candidates: DataFrame) -> DataFrame:
 def write_pages(pages: DataFrame, path: str) -> DataFrame:
     """Write pages partitioned by vendor, domain, ingestion date and run, and read them back.
 
-    Partitions are replaced as a whole (dynamic overwrite), so rewriting a
-    run's pages replaces every page key of that run.
+    A page key that is stored already is replaced. The run's other pages stay: Spark
+    replaces whole partitions, so they are written again with the new ones.
     """
+    stored = read_if_present(pages.sparkSession, path, pages.schema)
+    if stored is not None:
+        keys = pages.select(*PAGE_KEY).distinct()
+        same_run = join_null_safe(stored, keys.select(*PAGE_PARTITIONS).distinct(), PAGE_PARTITIONS, "left_semi")
+        pages = pages.unionByName(join_null_safe(same_run, keys, PAGE_KEY, "left_anti"))
     (
         pages.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

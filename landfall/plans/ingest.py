@@ -5,11 +5,17 @@ fetched responses wait in the response table. Each job decides every page's
 outcome by its feed's rules, lands the stored bytes, quarantines the rest,
 appends page, course, domain and run events to the ledger, and returns one
 summary row per open run.
+
+Output goes to a fresh folder, or to ``target``, a lasting landing tree: what
+earlier jobs appended to its ledger then counts too, so a run lands once. All
+events of a job are appended in one write at its end. A job that stops before
+that leaves its runs open, and the next one lands them again in place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +29,7 @@ from landfall.operators import contracts, ingest, landing, paging, planning, rec
 from landfall.operators import ledger as ledger_ops
 from landfall.operators import reports as reports_ops
 from landfall.operators.ledger import WORK_COMPLETED
+from landfall.plans.reports import FOLDER_KEY, folder_manifests, manifest_entries
 from landfall.plans.responses import ingestion_dates
 from landfall.session import fresh_output, use_utc
 from landfall.sources import tables
@@ -33,10 +40,17 @@ COLUMNS = ["response_id", "vendor", "data_domain", "run_id", "course_id", "page_
            "request_parameters", "http_status", "error_text", "fetched_at", "body"]
 
 
+def known_events(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The ledger of the tables, with what earlier jobs appended in a landing tree."""
+    events = tables.ledger_events(spark, folder)
+    appended = None if target is None else tables.read_if_present(spark, f"{target}/ledger_append", events.schema)
+    return events if appended is None else events.unionByName(appended)
+
+
 def _open_responses(spark: SparkSession, folder: str, vendor: str, domains: Sequence[str] | None = None,
-                    all_runs: bool = False) -> tuple[DataFrame, DataFrame]:
+                    all_runs: bool = False, target: str | None = None) -> tuple[DataFrame, DataFrame]:
     use_utc(spark)
-    events = tables.ledger_events(spark, folder)
+    events = known_events(spark, folder, target)
     opened = ingest.open_runs(events).filter(F.col("vendor") == vendor).select("run_id", "vendor")
     resp = tables.api_responses(spark, folder).filter(F.col("vendor") == vendor).select(*COLUMNS)
     if domains is not None:
@@ -72,34 +86,83 @@ def _decide(pages: DataFrame, key: Sequence[str], chain: Sequence[str], order: s
     return ingest.discard_after_failure(decided, chain, order)
 
 
-def _record(spark: SparkSession, folder: str, pages: DataFrame, job: str) -> DataFrame:
-    """Land stored pages, quarantine unstored ones, and append page events; return the pages."""
+def _replace(rows: DataFrame, partitions: Sequence[str]):
+    """A writer that replaces the partitions it touches and leaves the others."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+
+
+def _land(spark: SparkSession, folder: str, pages: DataFrame, out: str) -> DataFrame:
+    """Land stored pages with their manifests and quarantine the others; return the pages."""
     pages = pages.cache()
-    out = fresh_output(spark, job)
     dated = pages.join(ingestion_dates(tables.run_options(spark, folder)), "run_id", "left")
     stored = dated.filter("stored").withColumn(
         "request_parameters", redact_params(F.col("request_parameters")).getField("parameters"))
     written = landing.write_pages(landing.clustered_by_page(stored.select(
         *landing.PAGE_KEY, "response_id", "window_start", "fetched_at", "request_parameters", "records_count",
-        "body")), f"{out}/pages")
-    manifests = landing.manifest_rows(written.withColumn("sha256", F.sha2("body", 256)))
-    manifests.write.partitionBy(*landing.PAGE_PARTITIONS).json(f"{out}/manifests")
-    dated.filter(~F.col("stored")).select(
+        "body")), f"{out}/pages").join(pages.select("run_id").distinct(), "run_id", "left_semi")
+    _replace(landing.manifest_rows(written.withColumn("sha256", F.sha2("body", 256))), landing.PAGE_PARTITIONS).json(
+        f"{out}/manifests")
+    _replace(dated.filter(~F.col("stored")).select(
         "response_id", "vendor", "data_domain", "run_id", "course_id", "page_offset", "http_status", "reason",
         redact_text(F.col("error_text")).alias("error_text"),
-    ).write.parquet(f"{out}/quarantine")
-    base = tables.ledger_events(spark, folder).agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
-    events = pages.select(
-        (F.lit(base) + 1 + F.monotonically_increasing_id()).alias("seq"),
-        F.lit("page").alias("entity"), F.lit("update").alias("op"), "run_id", "vendor", "data_domain",
-        F.coalesce(F.col("course_id"), F.lit("")).alias("course_id"), "page_offset", "status",
-        "records_count", F.when(F.col("status") != WORK_COMPLETED, redact_text(F.col("reason"))).alias("error_message"),
-        F.col("fetched_at").alias("changed_at"),
-    )
-    events.write.parquet(f"{out}/ledger_append")
+    ), ["vendor", "run_id"]).parquet(f"{out}/quarantine")
     return pages
 
 
+def _work_status(failed: Column, terminal: Column) -> Column:
+    return F.when(terminal, F.lit(ingest.TERMINAL)).when(failed, F.lit(ingest.RETRYABLE)).otherwise(F.lit(WORK_COMPLETED))
+
+
+def _course_results(pages: DataFrame, courses: DataFrame, domain: str) -> DataFrame:
+    """(run_id, course_id, status) of the courses of complete catalogs, by the pages of their own domain."""
+    broken = pages.filter((F.col("data_domain") == "course_catalog") & (F.col("status") != WORK_COMPLETED)).select("run_id")
+    failed = pages.filter((F.col("data_domain") == domain) & (F.col("status") != WORK_COMPLETED)).groupBy(
+        "run_id", "course_id").agg(F.bool_or(F.col("status") == ingest.TERMINAL).alias("terminal"))
+    return courses.join(broken, "run_id", "left_anti").join(failed, ["run_id", "course_id"], "left").select(
+        "run_id", "course_id", _work_status(F.col("terminal").isNotNull(), F.col("terminal")).alias("status"))
+
+
+def _close(spark: SparkSession, folder: str, out: str, pages: DataFrame, report: DataFrame,
+           courses: DataFrame | None = None, more: Sequence[DataFrame] = ()) -> DataFrame:
+    """Append all events of the reported runs to the ledger in one write; return the report.
+
+    ``courses`` holds the result of each course of a run; ``more`` holds further events.
+    """
+    at = fresh_output(spark, "run_reports")
+    report.write.parquet(at)
+    report = spark.read.schema(report.schema).parquet(at)
+    now, update = F.current_timestamp().alias("changed_at"), F.lit("update").alias("op")
+    catalogs = pages.filter(F.col("data_domain") == "course_catalog").groupBy("run_id").agg(
+        F.bool_and(F.col("status") == WORK_COMPLETED).alias("catalog_completed"))
+    parts = [
+        pages.select(
+            F.lit("page").alias("entity"), update, "run_id", "vendor", "data_domain",
+            F.coalesce(F.col("course_id"), F.lit("")).alias("course_id"), "page_offset", "status", "records_count",
+            F.when(F.col("status") != WORK_COMPLETED, redact_text(F.col("reason"))).alias("error_message"),
+            F.col("fetched_at").alias("changed_at")),
+        ingest.domain_failures(pages).select(
+            F.lit("domain").alias("entity"), update, "run_id", "data_domain",
+            _work_status(F.col("failed"), F.col("terminal")).alias("status"), now),
+        report.join(catalogs, "run_id", "left").select(
+            F.lit("run").alias("entity"), update, "run_id", "vendor", "status",
+            F.coalesce(F.col("catalog_completed"), F.lit(False)).alias("catalog_completed"), now),
+        *more,
+    ]
+    if courses is not None:
+        # Both events of a course come from one row, so that its registration keeps the lower number.
+        steps = F.array(F.struct(F.lit("register").alias("op"), F.lit(ledger_ops.WORK_PENDING).alias("status")),
+                        F.struct(F.lit("update").alias("op"), F.col("status")))
+        parts.append(courses.select("run_id", "course_id", F.inline(steps)).select(
+            "*", F.lit("course").alias("entity"), now))
+    known = known_events(spark, folder, out)
+    last = known.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+    events = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
+    events = events.withColumn("seq", F.lit(last) + 1 + F.monotonically_increasing_id())
+    events.select(*[(F.col(f.name) if f.name in events.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in known.schema]).write.mode("append").parquet(f"{out}/ledger_append")
+    return report
+
+
 def _summary(opened: DataFrame, pages: DataFrame, status: Column, extra: Sequence[Column]) -> DataFrame:
     sums = ingest.records_by_domain(pages)
     return opened.join(sums, "run_id", "left").select(
@@ -121,14 +184,9 @@ def _flags(pages: DataFrame, domains: Sequence[str]) -> DataFrame:
 # LevelUP -------------------------------------------------------------------
 
 def levelup_pages(spark: SparkSession, folder: str, domains: Sequence[str] = tuple(contracts.CONTRACTS),
-                  route: bool = False) -> tuple[DataFrame, DataFrame]:
+                  route: bool = False, target: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Decided pages of open LevelUP runs (or every run's responses, with ``route``), and the open runs."""
-    return _levelup_pages(spark, folder, domains, route)
-
-
-def _levelup_pages(spark: SparkSession, folder: str, domains: Sequence[str] = tuple(contracts.CONTRACTS),
-                   route: bool = False) -> tuple[DataFrame, DataFrame]:
-    parsed, opened = _open_responses(spark, folder, "levelup", domains, all_runs=route)
+    parsed, opened = _open_responses(spark, folder, "levelup", domains, all_runs=route, target=target)
     parts = []
     for domain in domains:
         array_key = contracts.CONTRACTS[domain][0]
@@ -154,10 +212,11 @@ def _levelup_pages(spark: SparkSession, folder: str, domains: Sequence[str] = tu
     return _decide(pages, key, ["run_id", "data_domain", "course_id"], route=route), opened
 
 
-def levelup(spark: SparkSession, folder: str) -> DataFrame:
+def levelup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land each open LevelUP run's catalog and per-course history and report the run."""
-    pages, opened = _levelup_pages(spark, folder)
-    pages = _record(spark, folder, pages, "ingest_levelup")
+    pages, opened = levelup_pages(spark, folder, target=target)
+    out = target or fresh_output(spark, "ingest_levelup")
+    pages = _land(spark, folder, pages, out)
     catalog_failed = pages.filter((F.col("data_domain") == "course_catalog") & (F.col("status") != WORK_COMPLETED)) \
         .select("run_id").distinct().withColumn("catalog_failed", F.lit(True))
     courses = pages.filter((F.col("data_domain") == "course_catalog") & (F.col("status") == WORK_COMPLETED)) \
@@ -173,13 +232,14 @@ def levelup(spark: SparkSession, folder: str) -> DataFrame:
     ok = F.when(cat_failed, F.lit(0)).otherwise(F.coalesce(F.col("ok"), F.lit(0))).cast("bigint")
     status = F.when(cat_failed, F.lit("failed")).when(bad > 0, F.lit("partial_failure")).otherwise(F.lit("succeeded"))
     sums = ingest.records_by_domain(pages)
-    return base.join(sums, "run_id", "left").select(
+    report = base.join(sums, "run_id", "left").select(
         "run_id", "vendor", status.alias("status"), "started_at",
         F.coalesce(F.col("catalog_records"), F.lit(0)).cast("bigint").alias("course_catalog_records"),
         F.coalesce(F.col("history_records"), F.lit(0)).cast("bigint").alias("enrollment_records"),
         ok.alias("courses_succeeded"), bad.alias("courses_failed"),
         F.coalesce(F.col("records_by_domain"), ingest.empty_counts()).alias("records_by_domain"),
     )
+    return _close(spark, folder, out, pages, report, _course_results(pages, courses, "learning_history"))
 
 
 # SkillUP and DataCamp ------------------------------------------------------
@@ -199,8 +259,8 @@ def _three_domain_status(flags: DataFrame, domains: Sequence[str]) -> Column:
 
 
 def _three_domain_pages(spark: SparkSession, folder: str, vendor: str, completes: Column,
-                        route: bool = False) -> tuple[DataFrame, DataFrame]:
-    parsed, opened = _open_responses(spark, folder, vendor, all_runs=route)
+                        route: bool = False, target: str | None = None) -> tuple[DataFrame, DataFrame]:
+    parsed, opened = _open_responses(spark, folder, vendor, all_runs=route, target=target)
     doc = F.col("doc")
     is_obj = F.col("doc_kind") == "object"
     stored = F.coalesce(is_success() & is_obj & completes, F.lit(False))
@@ -215,13 +275,15 @@ def _three_domain_pages(spark: SparkSession, folder: str, vendor: str, completes
 
 
 def _three_domain_job(spark: SparkSession, folder: str, vendor: str, domains: Sequence[str],
-                      completes: Column) -> DataFrame:
-    decided, opened = _three_domain_pages(spark, folder, vendor, completes)
-    decided = _record(spark, folder, decided, f"ingest_{vendor}")
+                      completes: Column, target: str | None) -> DataFrame:
+    decided, opened = _three_domain_pages(spark, folder, vendor, completes, target=target)
+    out = target or fresh_output(spark, f"ingest_{vendor}")
+    decided = _land(spark, folder, decided, out)
     flags = opened.join(_flags(decided, domains), "run_id", "left")
-    return _summary(flags, decided, _three_domain_status(flags, domains),
-                    [F.lit(0).cast("bigint").alias("course_catalog_records"),
-                     F.lit(0).cast("bigint").alias("enrollment_records")])
+    report = _summary(flags, decided, _three_domain_status(flags, domains),
+                      [F.lit(0).cast("bigint").alias("course_catalog_records"),
+                       F.lit(0).cast("bigint").alias("enrollment_records")])
+    return _close(spark, folder, out, decided, report)
 
 
 def _skillup_rule() -> Column:
@@ -246,22 +308,22 @@ def _datacamp_rule() -> Column:
         .otherwise(F.lit(True))
 
 
-def skillup(spark: SparkSession, folder: str) -> DataFrame:
+def skillup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land each open SkillUp run's taxonomy, inventory and assessment pages and report the run."""
-    return _three_domain_job(spark, folder, "skillup", SKILLUP_DOMAINS, _skillup_rule())
+    return _three_domain_job(spark, folder, "skillup", SKILLUP_DOMAINS, _skillup_rule(), target)
 
 
-def datacamp(spark: SparkSession, folder: str) -> DataFrame:
+def datacamp(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land each open DataCamp run's two catalogs and paged learning events and report the run."""
-    return _three_domain_job(spark, folder, "datacamp", DATACAMP_DOMAINS, _datacamp_rule())
+    return _three_domain_job(spark, folder, "datacamp", DATACAMP_DOMAINS, _datacamp_rule(), target)
 
 
 # Coursera and LinkedIn -----------------------------------------------------
 
 def catalog_vendor_pages(spark: SparkSession, folder: str, vendor: str, domains: Sequence[str] | None = None,
-                         route: bool = False) -> tuple[DataFrame, DataFrame]:
+                         route: bool = False, target: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Decided pages of open Coursera or LinkedIn runs (every run's, with ``route``), and the open runs."""
-    parsed, opened = _open_responses(spark, folder, vendor, domains, all_runs=route)
+    parsed, opened = _open_responses(spark, folder, vendor, domains, all_runs=route, target=target)
     doc = F.col("doc")
     is_obj = F.coalesce(is_success() & (F.col("doc_kind") == "object"), F.lit(False))
     paged = F.col("data_domain").isin("course_catalog", "learning_history")
@@ -288,9 +350,10 @@ def catalog_vendor_pages(spark: SparkSession, folder: str, vendor: str, domains:
     return _decide(pages, ["run_id", "data_domain", "course_id", "page_offset"], chain, route=route), opened
 
 
-def _catalog_job(spark: SparkSession, folder: str, vendor: str) -> DataFrame:
-    decided, opened = catalog_vendor_pages(spark, folder, vendor)
-    decided = _record(spark, folder, decided, f"ingest_{vendor}")
+def _catalog_job(spark: SparkSession, folder: str, vendor: str, target: str | None) -> DataFrame:
+    decided, opened = catalog_vendor_pages(spark, folder, vendor, target=target)
+    out = target or fresh_output(spark, f"ingest_{vendor}")
+    decided = _land(spark, folder, decided, out)
     flags = opened.join(_flags(decided, ["course_catalog", "learning_history"]), "run_id", "left")
     if vendor == "linkedin":
         options = tables.run_options(spark, folder).select(
@@ -321,30 +384,31 @@ def _catalog_job(spark: SparkSession, folder: str, vendor: str) -> DataFrame:
     counted = decided.join(flags.select("run_id", catalog_done.alias("_catalog_done")), "run_id", "left").filter(
         (F.col("data_domain") != "course_detail") | F.col("_catalog_done"))
     sums = ingest.records_by_domain(counted)
-    return flags.join(sums, "run_id", "left").select(
+    report = flags.join(sums, "run_id", "left").select(
         "run_id", "vendor", status.alias("status"),
         F.coalesce(F.col("catalog_records"), F.lit(0)).cast("bigint").alias("course_catalog_records"),
         F.coalesce(F.col("history_records"), F.lit(0)).cast("bigint").alias("enrollment_records"),
         ok.alias("courses_succeeded"), bad.alias("courses_failed"),
         F.coalesce(F.col("records_by_domain"), ingest.empty_counts()).alias("records_by_domain"),
     )
+    return _close(spark, folder, out, decided, report, _course_results(decided, courses, "course_detail"))
 
 
-def coursera(spark: SparkSession, folder: str) -> DataFrame:
+def coursera(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land each open Coursera run's catalog, details and history and report the run."""
-    return _catalog_job(spark, folder, "coursera")
+    return _catalog_job(spark, folder, "coursera", target)
 
 
-def linkedin(spark: SparkSession, folder: str) -> DataFrame:
+def linkedin(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land each open LinkedIn run's catalog, details and windowed history and report the run."""
-    return _catalog_job(spark, folder, "linkedin")
+    return _catalog_job(spark, folder, "linkedin", target)
 
 
 # FAMS ----------------------------------------------------------------------
 
-def fams_pages(spark: SparkSession, folder: str, route: bool = False) -> tuple[DataFrame, DataFrame]:
+def fams_pages(spark: SparkSession, folder: str, route: bool = False, target: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Decided training-data responses of open FAMS runs (every run's, with ``route``)."""
-    parsed, opened = _open_responses(spark, folder, "fams", all_runs=route)
+    parsed, opened = _open_responses(spark, folder, "fams", all_runs=route, target=target)
     doc = F.col("doc")
     data = vget(doc, "$.data")
     classes, students = as_array(vget(data, "$.classList")), as_array(vget(data, "$.studentList"))
@@ -362,19 +426,21 @@ def fams_pages(spark: SparkSession, folder: str, route: bool = False) -> tuple[D
     return _decide(pages, ["run_id"], ["run_id"], route=route), opened
 
 
-def fams(spark: SparkSession, folder: str) -> DataFrame:
+def fams(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land each open FAMS run's single training-data response and report the run."""
-    decided, opened = fams_pages(spark, folder)
-    decided = _record(spark, folder, decided, "ingest_fams")
+    decided, opened = fams_pages(spark, folder, target=target)
+    out = target or fresh_output(spark, "ingest_fams")
+    decided = _land(spark, folder, decided, out)
     done = decided.select("run_id", (F.col("status") == WORK_COMPLETED).alias("done"), "records_count")
     rows = opened.join(done, "run_id", "left")
     is_done = F.coalesce(F.col("done"), F.lit(False))
-    return rows.select(
+    report = rows.select(
         "run_id", "vendor", F.when(is_done, F.lit("succeeded")).otherwise(F.lit("failed")).alias("status"),
         F.when(is_done, F.col("records_count")).cast("bigint").alias("training_data_records"),
         F.when(is_done, F.create_map(F.lit("training_data"), F.col("records_count").cast("bigint")))
         .otherwise(ingest.empty_counts()).alias("records_by_domain"),
     )
+    return _close(spark, folder, out, decided, report)
 
 
 def open_catalog_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,10 +466,10 @@ HARVARD_VENDORS = ("harvard_hmm", "harvard_spark")
 
 
 def harvard_catalog_pages(spark: SparkSession, folder: str, vendor: str,
-                          route: bool = False) -> tuple[DataFrame, DataFrame]:
+                          route: bool = False, target: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Decided catalog pages of one Harvard vendor: an object body is stored; without a
     'list' array it is kept with count 0 and fails."""
-    parsed, opened = _open_responses(spark, folder, vendor, ["course_catalog"], all_runs=route)
+    parsed, opened = _open_responses(spark, folder, vendor, ["course_catalog"], all_runs=route, target=target)
     items = as_array(vget(F.col("doc"), "$.list"))
     is_obj = F.coalesce(is_success() & (F.col("doc_kind") == "object"), F.lit(False))
     completes = is_obj & items.isNotNull()
@@ -440,7 +506,7 @@ def routes(spark: SparkSession, folder: str) -> DataFrame:
     return out.dropDuplicates(["response_id"])
 
 
-def harvard(spark: SparkSession, folder: str) -> DataFrame:
+def harvard(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land each open Harvard run's catalog pages and new daily files, and report both branches.
 
     Catalog: pages decided like every paged feed; a page without a 'list'
@@ -450,13 +516,14 @@ def harvard(spark: SparkSession, folder: str) -> DataFrame:
     run's start that is neither ingested nor downloaded.
     """
     use_utc(spark)
-    parts = [harvard_catalog_pages(spark, folder, v) for v in HARVARD_VENDORS]
+    parts = [harvard_catalog_pages(spark, folder, v, target=target) for v in HARVARD_VENDORS]
     pages = parts[0][0].unionByName(parts[1][0])
     opened = parts[0][1].unionByName(parts[1][1])
-    pages = _record(spark, folder, pages, "ingest_harvard")
+    out = target or fresh_output(spark, "ingest_harvard")
+    pages = _land(spark, folder, pages, out)
     catalog = pages.groupBy("run_id").agg(F.bool_or(F.col("status") != WORK_COMPLETED).alias("catalog_failed"))
 
-    events = tables.ledger_events(spark, folder)
+    events = known_events(spark, folder, target)
     feeds = tables.report_feeds(spark, folder)
     ingested = ledger_ops.ingested_files(events).select("vendor", "data_domain",
                                                         F.col("source_key").alias("remote_path"))
@@ -468,11 +535,12 @@ def harvard(spark: SparkSession, folder: str) -> DataFrame:
     first = Window.partitionBy("vendor", "data_domain", "remote_path").orderBy("download_id")
     landable = fresh.filter(F.col("reason").isNull()).withColumn("_n", F.row_number().over(first)) \
         .filter("_n = 1").drop("_n")
-    out = fresh_output(spark, "ingest_harvard_files")
     dated = landable.join(ingestion_dates(tables.run_options(spark, folder)), "run_id", "left")
-    dated.write.partitionBy("vendor", "data_domain", "ingestion_date", "run_id").parquet(f"{out}/landed")
-    fresh.filter(F.col("reason").isNotNull()).drop("raw_payload").write.parquet(f"{out}/quarantine")
-    landed = spark.read.schema(dated.schema).parquet(f"{out}/landed")
+    _replace(dated, FOLDER_KEY).parquet(f"{out}/files")
+    _replace(fresh.filter(F.col("reason").isNotNull()).drop("raw_payload"), ["vendor", "run_id"]).parquet(
+        f"{out}/file_quarantine")
+    landed = spark.read.schema(dated.schema).parquet(f"{out}/files").join(opened.select("run_id"), "run_id", "left_semi")
+    _replace(folder_manifests(manifest_entries(landed)), FOLDER_KEY).json(f"{out}/file_manifests")
     per_run_files = landed.groupBy("run_id").agg(F.count("*").alias("files_landed"))
     rejected = fresh.filter(F.col("reason").isNotNull()).groupBy("run_id").agg(F.count("*").alias("files_rejected"))
 
@@ -500,7 +568,7 @@ def harvard(spark: SparkSession, folder: str) -> DataFrame:
     status = (F.when(cat_failed & files_failed, F.lit("failed"))
               .when(cat_failed | files_failed, F.lit("partial_failure")).otherwise(F.lit("succeeded")))
     sums = ingest.records_by_domain(pages)
-    return rows.join(sums, "run_id", "left").select(
+    report = rows.join(sums, "run_id", "left").select(
         "run_id", "vendor", status.alias("status"),
         F.when(cat_failed, F.lit("failed")).otherwise(F.lit(WORK_COMPLETED)).alias("catalog_status"),
         F.when(files_failed, F.lit("failed")).otherwise(F.lit(WORK_COMPLETED)).alias("files_status"),
@@ -510,3 +578,11 @@ def harvard(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("files_missing"), F.lit(0)).cast("bigint").alias("files_missing"),
         F.coalesce(F.col("records_by_domain"), ingest.empty_counts()).alias("records_by_domain"),
     )
+    received = landed.select(
+        F.lit("source_file").alias("entity"), F.lit("update").alias("op"), "run_id", "vendor", "data_domain",
+        F.col("remote_path").alias("source_key"), F.lit(WORK_COMPLETED).alias("status"), F.col("downloaded_at").alias("changed_at"))
+    # A missing or damaged file may still arrive, so its domain can be tried again.
+    file_domains = report.join(feeds.select("vendor", "data_domain").distinct(), "vendor").select(
+        F.lit("domain").alias("entity"), F.lit("update").alias("op"), "run_id", "data_domain",
+        _work_status(F.col("files_status") != WORK_COMPLETED, F.lit(False)).alias("status"), F.current_timestamp().alias("changed_at"))
+    return _close(spark, folder, out, pages, report, more=[received, file_domains])

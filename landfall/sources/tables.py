@@ -7,6 +7,8 @@ Reads are lazy, so Catalyst prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,6 +16,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """Load a Parquet folder that a job may not have written yet.
+
+    A stated schema keeps the types of partition columns, so that a run named 0012 stays text.
+    """
+    try:
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    except AnalysisException:
+        return None
+
+
 def api_responses(spark: SparkSession, folder: str) -> DataFrame:
     """One row per fetched page or failed request; copies share a response_id."""
     return read_table(spark, folder, "api_responses")

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from landfall.operators import ledger, reports
+from landfall.operators.landing import join_null_safe
 from landfall.plans.reports import FOLDER_KEY, folder_manifests, manifest_entries
 from landfall.plans.responses import ingestion_dates
 from landfall.session import fresh_output, use_utc
 from landfall.sources import tables
-from landfall.streaming.responses import _read_or_none
 from landfall.streaming.sources import stream_table
 
 PATH_KEY = ["vendor", "data_domain", "remote_path"]
@@ -39,33 +39,38 @@ def backfill_report_stream(spark: SparkSession, folder: str, out: str, max_files
     stream = stream_table(spark, folder, "report_files", max_files)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        files = batch.dropDuplicates(["download_id"])
-        matched = reports.expected_matches(files, feeds).withColumn(
+        downloads = batch.dropDuplicates(["download_id"])
+        matched = reports.expected_matches(downloads, feeds).withColumn(
             "reason", reports.reject_reason(F.col("raw_payload"), F.col("file_name"), F.col("file_size")))
         matched = matched.join(dates, "run_id", "left").cache()
         matched.filter(F.col("reason").isNotNull()).drop("raw_payload").withColumn("batch_id", F.lit(batch_id)) \
             .write.mode("append").parquet(quarantine)
         done = ingested
-        before = _read_or_none(spark, landed)
+        before = tables.read_if_present(spark, landed)
         if before is not None:
             done = done.unionByName(before.select(*PATH_KEY))
         fresh = matched.filter(F.col("reason").isNull()).join(done, PATH_KEY, "left_anti")
         first = Window.partitionBy(*PATH_KEY).orderBy("download_id")
-        new = fresh.withColumn("_n", F.row_number().over(first)).filter("_n = 1").drop("_n", "reason").cache()
-        new.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(*FOLDER_KEY).parquet(landed)
-        new.select(
-            (F.lit(base_seq) + F.lit(batch_id * 1_000_000_000) + 1 + F.monotonically_increasing_id()).alias("seq"),
+        new = fresh.withColumn("_n", F.row_number().over(first)).filter("_n = 1").drop("_n", "reason").withColumn(
+            "batch_id", F.lit(batch_id))
+        new.write.mode("append").partitionBy(*FOLDER_KEY).parquet(landed)
+        # Read back by batch: a batch that was stopped after landing finds its files here when it runs again.
+        stored = spark.read.schema(new.schema)
+        here = stored.parquet(landed).filter(F.col("batch_id") == batch_id)
+        earlier = tables.read_if_present(spark, appended)
+        last_seq = base_seq if earlier is None else earlier.agg(F.coalesce(F.max("seq"), F.lit(base_seq))).first()[0]
+        here.select(
+            (F.lit(last_seq) + 1 + F.monotonically_increasing_id()).alias("seq"),
             F.lit("source_file").alias("entity"), F.lit("update").alias("op"), "run_id", "vendor", "data_domain",
             F.col("remote_path").alias("source_key"), F.lit(ledger.WORK_COMPLETED).alias("status"),
             F.col("downloaded_at").alias("changed_at"),
         ).write.mode("append").parquet(appended)
-        touched = new.select(*FOLDER_KEY).distinct()
-        stored = spark.read.parquet(landed).join(touched, FOLDER_KEY, "left_semi").withColumn(
+        touched = here.select(*FOLDER_KEY).distinct()
+        files = join_null_safe(stored.parquet(landed), touched, FOLDER_KEY, "left_semi").withColumn(
             "reason", F.lit(None).cast("string"))
-        folder_manifests(manifest_entries(stored)).withColumn("batch_id", F.lit(batch_id)) \
+        folder_manifests(manifest_entries(files)).withColumn("batch_id", F.lit(batch_id)) \
             .write.mode("append").json(manifests)
         matched.unpersist()
-        new.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(land)
@@ -81,7 +86,7 @@ def backfilled_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every expected daily file landed by the backfill stream, once per path."""
     use_utc(spark)
     landed = backfill_report_stream(spark, folder, fresh_output(spark, "report_backfill"))
-    files = _read_or_none(spark, landed)
+    files = tables.read_if_present(spark, landed)
     if files is None:
         return spark.createDataFrame([], "vendor string, data_domain string, remote_path string, download_id bigint, "
                                          "run_id string, report_date date, file_size bigint, sha256 string")

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from landfall.functions.json import parse_body
 from landfall.functions.params import redact_params
@@ -26,13 +25,6 @@ from landfall.sources.responses import latest_version
 from landfall.streaming.sources import stream_table
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _newer(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Batch winners whose version beats the stored version of their page key."""
     if stored is None:
@@ -58,15 +50,13 @@ def land_response_stream(spark: SparkSession, folder: str, out: str, max_files:
         best = latest_version(cands.select(*landing.PAGE_KEY, "response_id", "fetched_at", "request_parameters", "body"),
                               landing.PAGE_KEY).withColumn(
             "request_parameters", redact_params(F.col("request_parameters")).getField("parameters"))
-        new = _newer(best, _read_or_none(spark, log)).withColumn("batch_id", F.lit(batch_id)).cache()
+        new = _newer(best, tables.read_if_present(spark, log, best.schema)).withColumn("batch_id", F.lit(batch_id))
         new.write.mode("append").partitionBy(*landing.PAGE_PARTITIONS).parquet(log)
-        touched = new.select(*landing.MANIFEST_FOLDER).distinct()
-        current = latest_version(spark.read.parquet(log), landing.PAGE_KEY)
-        cond = None
-        for c in landing.MANIFEST_FOLDER:
-            e = current[c].eqNullSafe(touched[c])
-            cond = e if cond is None else cond & e
-        folder_pages = current.join(touched, cond, "left_semi")
+        # Read back by batch: a batch that was stopped after landing finds its pages here when it runs again.
+        logged = spark.read.schema(new.schema)
+        touched = logged.parquet(log).filter(F.col("batch_id") == batch_id).select(*landing.MANIFEST_FOLDER).distinct()
+        folder_pages = latest_version(landing.join_null_safe(
+            logged.parquet(log), touched, landing.MANIFEST_FOLDER, "left_semi"), landing.PAGE_KEY)
         doc = parse_body(F.col("body"))
         per_page = folder_pages.select(
             *landing.MANIFEST_FOLDER, "page_offset", "fetched_at", "request_parameters",
@@ -74,7 +64,6 @@ def land_response_stream(spark: SparkSession, folder: str, out: str, max_files:
             F.coalesce(F.when(doc.isNotNull(), records.records_count(doc)), F.lit(0)).cast("bigint").alias("records_count"),
         )
         landing.manifest_rows(per_page).withColumn("batch_id", F.lit(batch_id)).write.mode("append").json(manifests)
-        new.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(land)
