@@ -62,17 +62,6 @@ def run_view(aggregates: DataFrame) -> DataFrame:
     )
 
 
-def merge_run_aggregates(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Merge two sets of run aggregates (e.g. a stored state and a new batch)."""
-    both = a.unionByName(b)
-    return both.groupBy("run_id").agg(
-        F.sum("registers").alias("registers"),
-        F.min_by("r", F.col("r.seq")).alias("r"),
-        F.max_by("u", F.col("u.seq")).alias("u"),
-        F.max_by("c", F.col("c.seq")).alias("c"),
-    )
-
-
 def runs(events: DataFrame) -> DataFrame:
     """Current state of every registered run.
 
