@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +35,14 @@ from landfall.sources.tables import read_table
 #: The most frequent n-grams come last in every document's order; the list has at most so many.
 FREQUENT_LIMIT = 1 << 20
 FREQUENT_FROM = 24
-#: A signature has so many 64-bit words; folded to a sketch it is small enough to travel with every region.
+#: A signature has so many 64-bit words, doubled until it has a bit for each n-gram, so that it tells long texts apart
+#: as well as short ones. Folded to a sketch it is small enough to travel with every region.
 SIGNATURE_WORDS = 16
 SKETCH_WORDS = 4
 ID_BITS = 24
+#: Regions pick their pivots by so many common orders. Sharing an order, regions of the same documents agree on the
+#: pivot and repeat few comparisons; having several, a document that links to nothing is not the pivot everywhere.
+PIVOT_ORDERS = 2
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,8 +97,11 @@ def profiles(documents: DataFrame, width: int, percent: int, frequent: np.ndarra
                     places = np.where(known[spot] == hashes, rank[spot] + 1, 0)
                 ordered = hashes[np.lexsort((hashes, places, rows))]
                 prefix = np.where(sizes, sizes + (-percent * sizes) // 100 + 1, 0)
-                bits = (mix(hashes) >> np.uint64(64 - 10)).astype(np.int64)
-                parity = np.bincount(rows * (SIGNATURE_WORDS * 64) + bits, minlength=part.num_rows * SIGNATURE_WORDS * 64) & 1
+                doublings = np.ceil(np.log2(np.maximum(sizes / (SIGNATURE_WORDS * 64), 1))).astype(np.int64)
+                lengths = SIGNATURE_WORDS << doublings
+                ends = np.concatenate([[0], np.cumsum(lengths)])
+                bits = (mix(hashes) & (lengths[rows] * 64 - 1).astype(np.uint64)).astype(np.int64)
+                parity = np.bincount(ends[rows] * 64 + bits, minlength=ends[-1] * 64) & 1
                 signature = np.packbits(parity.astype(np.uint8)).view(np.int64)
                 sums = np.concatenate([np.zeros((2, 1), np.uint64), np.cumsum([hashes, mix(hashes + np.uint64(1))], 1, np.uint64)], 1)
                 keys = (sums[:, begin[1:]] - sums[:, begin[:-1]]).view(np.int64)
@@ -104,7 +110,7 @@ def profiles(documents: DataFrame, width: int, percent: int, frequent: np.ndarra
                     [part.column("doc_id"), pa.array(sizes), pa.array(keys[0]), pa.array(keys[1]),
                      pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix)]), pa.int32()),
                                               pa.array(ordered[taken].view(np.int64))),
-                     pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1) * SIGNATURE_WORDS, pa.int32()), pa.array(signature))],
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(signature))],
                     ["doc_id", "n_shingles", "key_a", "key_b", "prefix", "signature"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -117,20 +123,22 @@ def regions(sets: DataFrame, percent: int) -> DataFrame:
 
     `home` is false for boundary copies.
     """
-    seeds = sets.select("id", "n_shingles", F.explode("prefix").alias("seed"))
-    shared = seeds.groupBy("seed").count().filter("count > 1").select("seed")
     ring = F.floor(F.log("n_shingles") / math.log(100.001 / percent)).cast("int")
+    seeds = sets.select("id", ring.alias("ring"), F.explode("prefix").alias("seed"))
+    shared = seeds.groupBy("seed").count().filter("count > 1").select("seed")
+    ring = F.col("ring")
     placed = seeds.join(shared, "seed").select("id", "seed", F.explode(F.array(
-        F.struct(ring.alias("ring"), F.lit(True).alias("home")), F.struct((ring + 1).alias("ring"), F.lit(False).alias("home")))).alias("place"))
+        F.struct(ring, F.lit(True).alias("home")), F.struct((ring + 1).alias("ring"), F.lit(False).alias("home")))).alias("place"))
     placed = placed.select("id", F.xxhash64("seed", "place.ring").alias("region"), "place.home")
     busy = placed.groupBy("region").agg(F.count("*").alias("members"), F.max("home").alias("any"),
-                                        F.min_by("id", F.xxhash64("id", "region")).alias("pivot")).filter("members > 1 and any")
+                                        F.min_by("id", F.xxhash64("id", F.pmod("region", F.lit(PIVOT_ORDERS)))).alias("pivot")).filter("members > 1 and any")
     return placed.join(busy.select("region", "pivot"), "region")
 
 
-def folded(part: int) -> Column:
-    """One word of the sketch: parities of n-grams stay parities when words of the signature are XORed."""
-    return reduce(lambda x, y: x.bitwiseXOR(y), [F.get("signature", F.lit(i)) for i in range(part, SIGNATURE_WORDS, SKETCH_WORDS)])
+def folded(signature: Column, part: Column, length: Column) -> Column:
+    """Word `part` of a signature shortened to `length` words: XORed parities of n-grams are parities again."""
+    return F.aggregate(F.sequence(part, F.size(signature) - 1, length), F.lit(0).cast("long"),
+                       lambda word, i: word.bitwiseXOR(F.get(signature, i)))
 
 
 def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -140,7 +148,11 @@ def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     for side in ("a", "b"):
         sides = sides.join(narrow.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
                                          F.col("signature").alias(f"signature_{side}")), side)
-    differing = F.aggregate(F.zip_with("signature_a", "signature_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    length = F.least(F.size("signature_a"), F.size("signature_b"))
+    short = [F.when(F.size(side) == length, F.col(side)).otherwise(
+        F.transform(F.sequence(F.lit(0), length - 1), lambda i: folded(F.col(side), i, length)))
+        for side in ("signature_a", "signature_b")]
+    differing = F.aggregate(F.zip_with(*short, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     total = F.col("n_a") + F.col("n_b")
     return sides.filter((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
                         & (differing * (100 + percent) <= (100 - percent) * total)).select("a", "b")
@@ -165,8 +177,7 @@ def confirmed(pairs: DataFrame, documents: DataFrame, width: int) -> DataFrame:
                         None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(hashes)])], ["id", "shingles"])
 
     texts = documents.select(F.col("doc_id").alias("id"), "text").withColumn("place", place)
-    sets = texts.mapInArrow(gather, f"id {kind}, shingles binary").join(ids.distinct(), "id").dropDuplicates(["id"])
-    sets = stored(sets, "shingle-sets")
+    sets = texts.mapInArrow(gather, f"id {kind}, shingles binary").dropDuplicates(["id"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,7 +220,8 @@ def groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     distance = measured.select("a", "b", (1 - F.col("common") / F.col("union")).alias("distance"))
     open_members = labelled.join(split, "region").select(
         "region", "id", "home", "label", *near).join(distance, ["a", "b"], "left").drop("a", "b")
-    sketches = sets.select("id", "n_shingles", *[folded(part).alias(f"bits_{part}") for part in range(SKETCH_WORDS)])
+    sketches = sets.select("id", "n_shingles", *[folded(F.col("signature"), F.lit(part), F.lit(SKETCH_WORDS)).alias(f"bits_{part}")
+                                                 for part in range(SKETCH_WORDS)])
     open_members = stored(open_members.join(sketches, "id"), "open-members")
     left, right = open_members.alias("x"), open_members.alias("y")
     reach = 1 - percent / 100 + 1e-9
@@ -220,7 +232,7 @@ def groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
                      & (differing * (100 + percent) <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles"))))
     rest = plausible(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets, percent)
     rest = rest.join(measured.select("a", "b"), ["a", "b"], "left_anti")
-    more = confirmed(rest, documents, width).filter(is_link).select("a", "b")
+    more = stored(confirmed(rest, documents, width).filter(is_link).select("a", "b"), "more-links")
     final = connected(links.union(more)).withColumnRenamed("node", "id")
     named = stored(sets.join(final, "id", "left").select(*key, F.coalesce("label", "id").alias("component_id")), "groups")
     return profiled.select("doc_id", *key).join(named, key, "left").select(

@@ -87,6 +87,15 @@ def test_near_duplicate_groups_match_all_pairs(documents, texts, width, percent)
         i: (len(sets[i]), label[i]) for i in range(len(texts))}
 
 
+def test_long_near_duplicates_link_across_signature_lengths(spark):
+    """Signatures double at 1,024 n-grams; documents on both sides of such a step are still compared rightly."""
+    numbers = [str(i) for i in range(5000)]
+    rows = [(1, numbers[:1000]), (2, numbers[:1100]), (3, numbers[:4000]), (4, numbers[100:4300]), (5, numbers[2500:])]
+    documents = spark.createDataFrame([(i, " ".join(text)) for i, text in rows], "doc_id long, text string")
+    found = near_duplicates.groups(documents, 4, 85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5}
+
+
 def test_benchmark_item_is_found_with_changed_numbers_and_names(spark):
     question = "So, {} has {} apples and gives away {} of them to a friend. How many apples are left after that long day?"
     rows = [(1, "Intro text. " + question.format("Anna", 12, 5)), (2, question.format("Peter", 31, 7).upper()),
