@@ -40,9 +40,6 @@ FREQUENT_FROM = 24
 SIGNATURE_WORDS = 16
 SKETCH_WORDS = 4
 ID_BITS = 24
-#: Regions pick their pivots by so many common orders. Sharing an order, regions of the same documents agree on the
-#: pivot and repeat few comparisons; having several, a document that links to nothing is not the pivot everywhere.
-PIVOT_ORDERS = 2
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +118,8 @@ def profiles(documents: DataFrame, width: int, percent: int, frequent: np.ndarra
 def regions(sets: DataFrame, percent: int) -> DataFrame:
     """Which sets meet in which region, a shared n-gram and a ring of sizes, and the region's pivot.
 
-    `home` is false for boundary copies.
+    `home` is false for boundary copies. Each region draws its own pivot, so that documents which
+    meet in many regions are compared with many pivots and few of them stay apart.
     """
     ring = F.floor(F.log("n_shingles") / math.log(100.001 / percent)).cast("int")
     seeds = sets.select("id", ring.alias("ring"), F.explode("prefix").alias("seed"))
@@ -131,7 +129,7 @@ def regions(sets: DataFrame, percent: int) -> DataFrame:
         F.struct(ring, F.lit(True).alias("home")), F.struct((ring + 1).alias("ring"), F.lit(False).alias("home")))).alias("place"))
     placed = placed.select("id", F.xxhash64("seed", "place.ring").alias("region"), "place.home")
     busy = placed.groupBy("region").agg(F.count("*").alias("members"), F.max("home").alias("any"),
-                                        F.min_by("id", F.xxhash64("id", F.pmod("region", F.lit(PIVOT_ORDERS)))).alias("pivot")).filter("members > 1 and any")
+                                        F.min_by("id", F.xxhash64("id", "region")).alias("pivot")).filter("members > 1 and any")
     return placed.join(busy.select("region", "pivot"), "region")
 
 
