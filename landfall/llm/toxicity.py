@@ -46,6 +46,8 @@ TRANSDUCERS = {
     "threat": {(0, THREAT): (1, 0.0), (1, TARGET): (0, 0.9), (1, THREAT): (1, 0.0)},
 }
 _BOUNDARY = re.compile(rb"[.!?;:\n]")
+#: A feature is learned only if chance puts so many of its texts among the toxic ones this rarely.
+SIGNIFICANCE = 0.001
 
 
 @dataclass
@@ -71,8 +73,28 @@ def features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield longer, mix(words.span_hashes(words.starts[longer], words.starts[longer] + size) + np.uint64(size))
 
 
+def chance_of_counts(hits: np.ndarray, false: np.ndarray, toxic: int, clean: int) -> np.ndarray:
+    """How likely a feature of `hits` toxic and `false` clean texts has so many toxic ones or more by chance.
+
+    This is Fisher's exact test, one-sided, on all `toxic` and `clean` texts.
+    """
+    logs = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, toxic + clean + 1)))])
+
+    def ways(count: int, taken: np.ndarray | int) -> np.ndarray:
+        return logs[count] - logs[taken] - logs[count - taken]
+
+    held, chance = hits + false, np.zeros(len(hits))
+    for fewer in range(int(false.max(initial=0)) + 1):
+        some = np.flatnonzero((false >= fewer) & (held - fewer <= toxic))
+        chance[some] += np.exp(ways(toxic, held[some] - fewer) + ways(clean, fewer) - ways(toxic + clean, held[some]))
+    return chance
+
+
 def learn(texts: list[str], toxic: list[int]) -> Lexicon:
-    """Features that at least 2 % of the toxic texts hold, three texts or more, and hardly any clean text."""
+    """Features that hardly any clean text holds, and more toxic texts than chance explains.
+
+    The bar doesn't rise with the number of toxic texts, so insults of a rare language pass too.
+    """
     built_in = np.sort(byte_hashes([word.encode() for word in INSULTS]))
     counts = []
     for label in (1, 0):
@@ -87,14 +109,13 @@ def learn(texts: list[str], toxic: list[int]) -> Lexicon:
                 found.append(keys[new])
         counts.append(np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True))
     (keys, hits), (clean_keys, clean_hits) = counts
-    enough = hits >= max(3, 0.02 * sum(toxic))
-    keys, hits = keys[enough], hits[enough]
-    false = np.zeros(len(keys))
+    false = np.zeros(len(keys), np.int64)
     shared, here, there = np.intersect1d(keys, clean_keys, assume_unique=True, return_indices=True)
     false[here] = clean_hits[there]
     toxic_share, clean_share = hits / max(1, sum(toxic)), false / max(1, len(toxic) - sum(toxic))
     strength = toxic_share / (toxic_share + clean_share) * hits / (hits + 0.5)
-    good = clean_share < 0.02 * toxic_share
+    good = np.flatnonzero(clean_share < 0.02 * toxic_share)
+    good = good[chance_of_counts(hits[good], false[good], sum(toxic), len(toxic) - sum(toxic)) <= SIGNIFICANCE]
     keys, strength = keys[good], strength[good]
     extra = built_in[~np.isin(built_in, keys)]
     keys, strength = np.concatenate([keys, extra]), np.concatenate([strength, np.full(len(extra), 0.9)])

@@ -180,13 +180,27 @@ def test_clauses_weigh_context():
     assert toxicity.clause_strength([(toxicity.THREAT, 0.0), target]) > 0.7 > toxicity.clause_strength([(toxicity.THREAT, 0.0), other])
 
 
+def test_rare_insults_are_learned_from_large_samples():
+    """The texts and the insult "zorvik" are made up for this test."""
+    toxic = [f"{prose(i, 12)} {'zorvik' if i < 20 else 'idiot'}" for i in range(2000)]
+    clean = [f"{prose(i, 12)} {'velmora' if i < 4 else ''}" for i in range(2000)]
+    toxic[30] += " velmora"
+    lexicon = toxicity.learn(toxic + clean, [1] * 2000 + [0] * 2000)
+    known = lexicon.lookup(toxicity.byte_hashes([b"zorvik", b"idiot", b"velmora", b"river"])) > 0
+    assert known.tolist() == [True, True, False, False]
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    languages_ = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").join(languages_, "doc_id")
     rows = toxicity.document_toxicity(spark, folder).filter("held_out").join(labels, "doc_id").collect()
     toxic = [r["predicted"] for r in rows if r["toxic"] == 1]
     clean = [r["predicted"] for r in rows if r["toxic"] == 0]
     assert sum(toxic) >= 0.75 * len(toxic) and sum(clean) <= 0.02 * len(clean)
+    for language in {r["lang"] for r in rows}:
+        found = [r["predicted"] for r in rows if r["toxic"] == 1 and r["lang"] == language]
+        assert sum(found) >= 0.75 * len(found), language
 
 
 def test_empty_tables(spark, documents):
