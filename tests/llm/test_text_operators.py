@@ -108,6 +108,19 @@ def test_benchmark_item_is_found_with_changed_numbers_and_names(spark):
     assert {4, 5, 6} <= left and not left & {1, 3}
 
 
+def test_benchmark_item_is_found_when_equal_values_become_different(spark):
+    """The question and its changed copies are made up for this test."""
+    question = ("So, a baker sells {} loaves in the morning and then {} more in the afternoon, before the shop closes for the "
+                "night and everybody walks home along the quiet river. How many loaves were sold on that day in all?")
+    rows = [(1, question.format(5, 5)), (2, question.format(5, 8)), (3, question.format(7, 9)), (4, prose(9, 90))]
+    short = "A tank holds {} liters and a pump adds {} liters every hour until the tank is full again."
+    rows += [(5, short.format(5, 5)), (6, short.format(7, 9))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, question.format(5, 5)), (2, short.format(5, 5))], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_items(documents, benchmark).collect()}
+    assert found == {(1, 1), (2, 1), (3, 1), (5, 2), (6, 2)}
+
+
 def test_longest_url_rule_wins(spark):
     cases = {"http://a.net/x": "net/", "https://WWW.Example.NET/en/1?q": "example.net/en/", "http://xexample.com/de/": None,
              "http://example.com/de/7#t": "example.com/de/", "http://net": None, "no scheme": None, None: None, "http://x.org/fr/": "org/fr/"}
