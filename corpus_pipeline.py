@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm import decontamination, lines, mixing, near_duplicates, quality
 from landfall.llm.components import stored
+from landfall.llm.expressions import words
 from landfall.sources.tables import read_table
 
 
@@ -28,14 +29,30 @@ def clean_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
     return _recounted(quality.clean(documents))
 
 
+def _first_lines_only(documents: DataFrame, min_documents: int) -> DataFrame:
+    """Keep a line that so many documents hold only in the first of them.
+
+    A document that loses lines and is then too short for the quality rules goes as a whole.
+    """
+    left = lines.drop_repeated(documents, min_documents=min_documents, keep_first=True)
+    n_words = F.size(words(F.coalesce("document.text", F.lit(""))))
+    enough = (F.col("report.n_dropped") == 0) | (n_words >= quality.QualityRules().min_words)
+    return _recounted(left.filter(enough).select("document.*"))
+
+
 def drop_shared_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep a line that ten or more documents hold only in the first of them."""
-    return _recounted(lines.drop_repeated(documents, min_documents=10, keep_first=True).select("document.*"))
+    """Keep boilerplate, lines that ten or more documents hold, only in the first of them.
+
+    Lines of fewer documents wait until near-duplicates are gone: without them, near copies
+    would be reduced to their edited lines and no longer resemble each other.
+    """
+    return _first_lines_only(documents, min_documents=10)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return near_duplicates.keep_one(documents, width=5, percent=80)
+    """Keep one document of each group of near-duplicates, and every line that still repeats only once."""
+    kept = stored(near_duplicates.keep_one(documents, width=5, percent=80), "distinct-documents")
+    return _first_lines_only(kept, min_documents=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

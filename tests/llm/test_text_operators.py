@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from landfall.llm import decontamination, languages, licenses, lines, mixing, near_duplicates, quality, secrets, toxicity, urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, quality string, mix string"
@@ -70,6 +71,19 @@ def test_lines_shared_by_enough_documents_go(documents, texts):
     assert [first[i]["report"]["n_dropped"] for i in (9, 10, 11)] == [0, 1, 1]
 
 
+def test_pipeline_keeps_a_passage_of_two_documents_once(spark):
+    """The passage stays in its first document; a near copy goes whole and leaves no edited lines behind."""
+    def numbered(name: str, count: int) -> list[str]:
+        return [" ".join(f"{name}{i}x{j}" for j in range(60)) for i in range(count)]
+
+    passage, long = numbered("passage", 1), numbered("long", 20)
+    edited = [line.replace("x30", "y30") if i < 3 else line for i, line in enumerate(long)]
+    rows = {1: numbered("one", 2) + passage, 2: passage + numbered("two", 2), 3: long, 4: edited, 5: passage + ["a short rest"]}
+    documents = spark.createDataFrame([(i, "\n".join(text)) for i, text in rows.items()], "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, corpus_pipeline.drop_shared_lines(spark, documents, ""), "")
+    assert {r["doc_id"]: r["text"].split("\n") for r in left.collect()} == {1: rows[1], 2: rows[2][1:], 3: long}
+
+
 @pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
 def test_near_duplicate_groups_match_all_pairs(documents, texts, width, percent):
     sets = []
