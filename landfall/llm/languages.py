@@ -146,7 +146,7 @@ def identify(documents: DataFrame, labelled: DataFrame, vocabulary: str | None =
     """`doc_id`, `lang_pred` and `score` (the language's share of the likelihood) for every document.
 
     `labelled` holds `text` and `lang`; the model is fitted on about `texts_per_language` texts
-    of at most `sample_characters` characters for each language.
+    for each language, longer ones than `sample_characters` only where shorter ones are too few.
     """
     spark = documents.sparkSession
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)

@@ -11,16 +11,29 @@ MAX_LABELS = 4096
 
 
 def labelled_sample(labelled: DataFrame, label: str, per_label: int, characters: int) -> DataFrame:
-    """About `per_label` texts of at most `characters` for each value of `label`, nulls left out.
+    """About `per_label` different texts for each value of `label`, nulls left out.
 
-    The draw depends on the texts alone, so copies count once and reruns agree.
+    Texts of more than `characters` are drawn only for labels that shorter ones do not fill.
+    They share room for `per_label` texts of `characters`, and only what exceeds their share is
+    cut off. The draw depends on the texts alone, so copies count once and reruns agree.
     """
-    usable = labelled.filter(F.col(label).isNotNull() & F.length("text").between(1, characters)).select("text", label)
-    counts = usable.groupBy(label).count().limit(MAX_LABELS + 1).collect()
+    usable = labelled.filter(F.col(label).isNotNull() & (F.length("text") > 0)).select("text", label)
+    is_long = F.length("text") > characters
+    different = usable.select(label, is_long.alias("long"), F.xxhash64("text").alias("hash")).distinct()
+    counts = different.groupBy(label).agg(F.count_if(~F.col("long")), F.count_if("long")).limit(MAX_LABELS + 1).collect()
     if len(counts) > MAX_LABELS:
         raise ValueError(f"more than {MAX_LABELS} different labels")
     if not counts:
         return usable
-    share = F.create_map(*[F.lit(value) for name, count in counts for value in (name, float(per_label) / count)])
+    short_rates, long_rates, long_sizes = [], [], []
+    for name, short, long in counts:
+        wanted = min(max(per_label - short, 0), long)
+        short_rates += [F.lit(name), F.lit(per_label / max(short, 1))]
+        long_rates += [F.lit(name), F.lit(wanted / max(long, 1))]
+        long_sizes += [F.lit(name), F.lit(per_label * characters // max(wanted, 1))]
+    rate = F.when(is_long, F.element_at(F.create_map(*long_rates), F.col(label))).otherwise(
+        F.element_at(F.create_map(*short_rates), F.col(label)))
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return usable.filter(chance < F.element_at(share, F.col(label))).distinct()
+    size = F.element_at(F.create_map(*long_sizes), F.col(label)).cast("int")
+    text = F.when(is_long, F.col("text").substr(F.lit(1), size)).otherwise(F.col("text"))
+    return usable.filter(chance < rate).select(text.alias("text"), label).distinct()

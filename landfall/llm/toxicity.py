@@ -179,7 +179,7 @@ def score(documents: DataFrame, labelled: DataFrame, texts_per_label: int = 3000
     """`doc_id` and `score` from 0 to 1 for every document.
 
     `labelled` holds `text` and `toxic`; the lexicon is learned from about `texts_per_label`
-    texts of at most `sample_characters` characters for each label.
+    texts for each label, longer ones than `sample_characters` only where shorter ones are too few.
     """
     rows = labelled_sample(labelled, "toxic", texts_per_label, sample_characters).toPandas()
     lexicon = documents.sparkSession.sparkContext.broadcast(learn(rows["text"].tolist(), rows["toxic"].astype(int).tolist()))

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from landfall.llm import decontamination, languages, licenses, lines, mixing, near_duplicates, quality, secrets, toxicity, urls
+from landfall.llm import (decontamination, languages, licenses, lines, mixing, near_duplicates, quality, sampling, secrets,
+                          toxicity, urls)
 
 SCHEMA = "doc_id long, text string, lang string, source string, quality string, mix string"
 WORDS = "river stone cloud amber field north quiet lamp paper glass iron maple".split()
@@ -193,6 +194,14 @@ def test_segmentations_add_up():
     assert score == pytest.approx(languages.np.log(total))
 
 
+def test_sample_holds_long_texts_and_counts_copies_once(spark):
+    rows = [("book " * 100 + str(i), "long") for i in range(5)] + [("copy", "copied")] * 2000
+    rows += [(f"text {i}", "copied") for i in range(9)] + [(f"short {i}", "both") for i in range(10)] + [("both " * 100, "both")]
+    drawn = sampling.labelled_sample(spark.createDataFrame(rows, "text string, lang string"), "lang", 10, 50).collect()
+    assert Counter(r["lang"] for r in drawn) == {"long": 1, "copied": 10, "both": 10}
+    assert {r["text"] for r in drawn if r["lang"] == "long"} == {("book " * 100)[:100]}
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
