@@ -99,11 +99,16 @@ class Words:
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts on end, and where each begins and ends; nulls count as empty."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    if texts.buffers()[2] is None:
-        return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    return binary_values(pc.fill_null(texts.cast(pa.large_string()), ""))
+
+
+def binary_values(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values on end, and where each begins and ends; there must be no null."""
+    values = values.cast(pa.large_binary())
+    offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+    if values.buffers()[2] is None:
+        return np.zeros(0, np.uint8), np.zeros(len(values) + 1, np.int64)
+    data = np.frombuffer(values.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     return data, offsets - offsets[0]
 
 
