@@ -13,18 +13,27 @@ import pyarrow as pa
 from pyspark import TaskContext
 
 
+#: Numbers below this take one byte before compression, larger ones four more.
+SHORT = 255
+_CODEC = pa.Codec("zstd", compression_level=3)
+
+
 def packed(numbers: np.ndarray, tail: bytes = b"") -> bytes:
-    """Whole numbers from 0 to 2**32 - 1, and bytes after them, compressed; bytes of equal weight stand together."""
-    planes = np.ascontiguousarray(numbers, np.uint32).view(np.uint8).reshape(-1, 4).T
-    head = np.array([len(numbers), len(tail)], "<i8").tobytes()
-    return head + pa.compress(planes.tobytes() + tail, "zstd", asbytes=True)
+    """Whole numbers from 0 to 2**32 - 1, and bytes after them, compressed; the smaller the numbers, the better."""
+    numbers = np.asarray(numbers, np.uint32)
+    long = numbers[numbers >= SHORT]
+    planes = long.view(np.uint8).reshape(-1, 4).T  # bytes of equal weight stand together
+    head = np.array([len(numbers), len(long), len(tail)], "<i8").tobytes()
+    return head + _CODEC.compress(np.minimum(numbers, SHORT).astype(np.uint8).tobytes() + planes.tobytes() + tail, asbytes=True)
 
 
 def unpacked(data: bytes) -> tuple[np.ndarray, bytes]:
-    count, rest = np.frombuffer(data[:16], "<i8").tolist()
-    raw = pa.decompress(data[16:], 4 * count + rest, "zstd", asbytes=True)
-    planes = np.frombuffer(raw, np.uint8, 4 * count).reshape(4, count)
-    return np.ascontiguousarray(planes.T).view(np.uint32).ravel(), raw[4 * count :]
+    count, long, rest = np.frombuffer(data[:24], "<i8").tolist()
+    raw = _CODEC.decompress(data[24:], count + 4 * long + rest, asbytes=True)
+    numbers = np.frombuffer(raw, np.uint8, count).astype(np.uint32)
+    planes = np.frombuffer(raw, np.uint8, 4 * long, count).reshape(4, long)
+    numbers[numbers == SHORT] = np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+    return numbers, raw[count + 4 * long :]
 
 
 def block_numbers() -> Iterator[int]:

@@ -23,7 +23,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +40,9 @@ from landfall.llm.pretokens import character_kinds, cuts, numbered
 from landfall.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 12 << 20
 #: A task remembers the tokens of so many words before it starts anew.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -56,14 +55,21 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def by_bucket(words: pa.Array, buckets: int) -> tuple[np.ndarray, list[bytes]]:
-    """The order of the words by bucket and bytes, and each bucket's words packed. A word's bucket depends on it alone."""
+def by_bucket(words: pa.Array, counts: np.ndarray, buckets: int) -> tuple[np.ndarray, list[bytes]]:
+    """A number for each word, and the packed words of each bucket.
+
+    A word's bucket depends on the word alone. The word at place p of bucket b has number p * buckets + b, and
+    the most frequent come first, so that most numbers are small.
+    """
     bucket = (hash_array(np.array(words.to_pylist(), object), categorize=False) % np.uint64(buckets)).astype(np.int64)
-    order = pc.sort_indices(pa.table({"bucket": bucket, "word": words}), [("bucket", "ascending"), ("word", "ascending")]).to_numpy()
+    order = pc.sort_indices(pa.table({"bucket": bucket, "count": counts, "word": words}),
+                            [("bucket", "ascending"), ("count", "descending"), ("word", "ascending")]).to_numpy()
     edges = offsets(np.bincount(bucket, minlength=buckets))
     ordered = words.take(pa.array(order))
     sizes = np.asarray(pc.binary_length(ordered))
-    return order, [packed(sizes[a:b], b"".join(ordered[a:b].to_pylist())) for a, b in zip(edges, edges[1:])]
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = (np.arange(len(order)) - edges[bucket[order]]) * buckets + bucket[order]
+    return numbers, [packed(sizes[a:b], b"".join(ordered[a:b].to_pylist())) for a, b in zip(edges, edges[1:])]
 
 
 def word_blocks(documents: DataFrame, buckets: int) -> DataFrame:
@@ -77,11 +83,9 @@ def word_blocks(documents: DataFrame, buckets: int) -> DataFrame:
                 data, bounds = text_bytes(part.column("text"))
                 words, codes, starts = numbered(data, bounds, lambda some, begins: cuts(some, begins, shared.value))
                 per_text = np.diff(np.searchsorted(starts, bounds))
-                order, dealt = by_bucket(words, buckets)
-                place = np.empty(len(order), np.uint32)
-                place[order] = np.arange(len(order))
+                numbers, dealt = by_bucket(words, np.bincount(codes, minlength=len(words)), buckets)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([next(number)]), as_row(part.column("doc_id")), as_row(per_text), pa.array([packed(place[codes])]), as_row(dealt)],
+                    [pa.array([next(number)]), as_row(part.column("doc_id")), as_row(per_text), pa.array([packed(numbers[codes])]), as_row(dealt)],
                     ["block", "doc_ids", "n_words", "codes", "words"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -96,7 +100,7 @@ def encode_words(dealt: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The words are cut already, so the pattern takes each whole.
         encode = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=shared.value, special_tokens={}).encode_ordinary
-        known: dict[bytes, list[int]] = {}
+        known: dict[bytes, bytes] = {}
         for batch in batches:
             counts, tokens = [], []
             for row in batch.column("words"):
@@ -108,10 +112,10 @@ def encode_words(dealt: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                     if ids is None:
                         if len(known) >= REMEMBERED_WORDS:
                             known.clear()
-                        ids = known[word] = encode(word.decode())
+                        ids = known[word] = np.array(encode(word.decode()), np.uint32).tobytes()
                     found.append(ids)
-                counts.append(packed(np.fromiter(map(len, found), np.uint32, len(found))))
-                tokens.append(packed(np.fromiter(chain.from_iterable(found), np.uint32)))
+                counts.append(packed(np.fromiter(map(len, found), np.uint32, len(found)) // 4))
+                tokens.append(packed(np.frombuffer(b"".join(found), np.uint32)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("block"), batch.column("bucket"), pa.array(counts, pa.binary()), pa.array(tokens, pa.binary())],
                 ["block", "bucket", "counts", "tokens"])
@@ -134,10 +138,11 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def assemble(block: pa.Table, words: pa.Table) -> pa.Table:
         words = words.sort_by("bucket")
-        counts, tokens = (np.concatenate([np.zeros(0, np.uint32), *[unpacked(row.as_py())[0] for row in words[name]]])
-                          for name in ("counts", "tokens"))
-        vocabulary = pa.LargeListArray.from_arrays(pa.array(offsets(counts)), pa.array(tokens.astype(np.uint32)))
-        codes, _ = unpacked(block["codes"][0].as_py())
+        each, tokens = ([np.zeros(0, np.uint32), *[unpacked(row.as_py())[0] for row in words[name]]] for name in ("counts", "tokens"))
+        counts, first = np.concatenate(each), offsets([len(some) for some in each])[1:]
+        vocabulary = pa.LargeListArray.from_arrays(pa.array(offsets(counts)), pa.array(np.concatenate(tokens)))
+        numbers, _ = unpacked(block["codes"][0].as_py())
+        codes = first[numbers % buckets] + numbers // buckets
         n_words = np.asarray(block["n_words"].combine_chunks().flatten())
         ends = offsets(counts[codes])[offsets(n_words)] * 4
         ids = np.ascontiguousarray(vocabulary.take(pa.array(codes)).flatten().to_numpy(), "<u4")
