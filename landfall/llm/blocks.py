@@ -15,7 +15,7 @@ from pyspark import TaskContext
 
 #: Numbers below this take one byte before compression, larger ones four more.
 SHORT = 255
-_CODEC = pa.Codec("zstd", compression_level=3)
+_CODEC = pa.Codec("zstd", compression_level=6)
 
 
 def packed(numbers: np.ndarray, tail: bytes = b"") -> bytes:

@@ -42,7 +42,7 @@ from landfall.sources.tables import read_table
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 BLOCK_BYTES = 12 << 20
 #: A task remembers the tokens of so many words before it starts anew.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -18,7 +18,7 @@ import tiktoken
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 SIGN, LETTER, DIGIT, SPACE = range(4)
-SECTION_BYTES = 1 << 20
+SECTION_BYTES = 1 << 18
 
 
 @cache
