@@ -16,6 +16,7 @@ integers as BIGINT and fractional numbers as DECIMAL or DOUBLE.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
@@ -86,19 +87,22 @@ def vget(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
+#: JSON kind by the type name of a variant. Numbers with a fraction are written out only below 1e16, so a decimal of
+#: 19 digits or more without places is a whole number beyond 64 bits.
+KINDS = {"": "missing", "VOID": "null", "OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean",
+         "BIGINT": "int", **{f"DECIMAL({digits},0)": "int" for digits in range(19, 39)}}
+
+
 def kind(v: Column) -> Column:
     """JSON kind of a variant: missing, null, object, array, string, boolean, int or float."""
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit("missing"))
-        .when(F.is_variant_null(v), F.lit("null"))
-        .when(s.startswith("OBJECT"), F.lit("object"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
-        .when(s == "STRING", F.lit("string"))
-        .when(s == "BOOLEAN", F.lit("boolean"))
-        .when(s == "BIGINT", F.lit("int"))
-        .otherwise(F.lit("float"))
-    )
+    names = F.create_map(*[F.lit(text) for pair in KINDS.items() for text in pair])
+    type_name = F.coalesce(F.substring_index(F.schema_of_variant(v), "<", 1), F.lit(""))
+    return F.coalesce(F.try_element_at(names, type_name), F.lit("float"))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, however often ``body`` reads it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
 def as_array(v: Column) -> Column:
@@ -129,6 +133,11 @@ def as_int(v: Column, bool_as_int: bool = False) -> Column:
     return value
 
 
+def whole_number(v: Column) -> Column:
+    """A JSON integer of any size as double, for comparisons; null for every other kind."""
+    return F.when(kind(v) == "int", F.try_variant_get(v, "$", "double"))
+
+
 def as_bool(v: Column) -> Column:
     """A JSON boolean; null for every other kind (the string 'true' included)."""
     return F.when(kind(v) == "boolean", F.try_variant_get(v, "$", "boolean"))

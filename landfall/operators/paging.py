@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from landfall.functions.json import as_array, as_bool, as_int, as_string, kind, vget
+from landfall.functions.json import as_array, as_bool, as_int, as_string, bind, kind, vget, whole_number
 
 # Bucket widths: row offsets advance by a page size, page numbers by one.
 OFFSET_BUCKET = 1_000_000
@@ -98,9 +98,11 @@ def query_starts(url: Column) -> Column:
 
 def single_start(url: Column) -> Column:
     """The one all-digit 'start' of a URL's query, else null."""
-    starts = query_starts(url)
-    only = F.try_element_at(starts, F.lit(1))
-    return F.when((F.size(starts) == 1) & only.rlike(r"^[0-9]+\z"), only.try_cast("bigint"))
+    def only(starts: Column) -> Column:
+        first = F.try_element_at(starts, F.lit(1))
+        return F.when((F.size(starts) == 1) & first.rlike(r"^[0-9]+\z"), first.try_cast("bigint"))
+
+    return bind(query_starts(url), only)
 
 
 # Continuation rules. Each takes the parsed page and returns named columns.
@@ -136,16 +138,15 @@ def metadata_of(doc: Column) -> Column:
 
 def metadata_rule(doc: Column, page: Column, size: Column, records: Column) -> dict[str, Column]:
     """Flag if boolean; else page number against total pages; else a short page."""
-    meta = metadata_of(doc)
-    flag = as_bool(vget(meta, "$.hasNextPage"))
-    number_v = vget(meta, "$.pageNumber")
-    number = F.when(number_v.isNull(), page).otherwise(as_int(number_v, bool_as_int=True))
-    pages = as_int(vget(meta, "$.totalPages"), bool_as_int=True)
-    is_last = (
-        F.when(flag.isNotNull(), ~flag)
-        .when(number.isNotNull() & pages.isNotNull(), number >= pages)
-        .otherwise(records < size)
-    )
+    def stops(found: Column) -> Column:
+        return (F.when(found["flag"].isNotNull(), ~found["flag"])
+                .when(found["number"].isNotNull() & found["pages"].isNotNull(), found["number"] >= found["pages"])
+                .otherwise(records < size))
+
+    is_last = bind(bind(metadata_of(doc), lambda meta: F.struct(
+        as_bool(vget(meta, "$.hasNextPage")).alias("flag"),
+        F.when(vget(meta, "$.pageNumber").isNull(), page).otherwise(as_int(vget(meta, "$.pageNumber"), bool_as_int=True)).alias("number"),
+        as_int(vget(meta, "$.totalPages"), bool_as_int=True).alias("pages"))), stops)
     return {"is_last": is_last, "next": F.when(~is_last, page + 1)}
 
 
@@ -166,7 +167,7 @@ def report_rule(doc: Column, page: Column, size: Column, records: Column) -> dic
 def page_count_rule(doc: Column, page: Column) -> dict[str, Column]:
     """The declared number of pages, a non-negative non-boolean integer, decides."""
     meta = vget(doc, "$.meta")
-    pages = as_int(vget(meta, "$.numberOfPages"))
+    pages = whole_number(vget(meta, "$.numberOfPages"))
     error = (kind(meta) != "object") | pages.isNull() | (pages < 0)
     is_last = F.when(~error, page >= pages)
     return {"cursor_error": error, "is_last": is_last, "next": F.when(~error & ~is_last, page + 1)}

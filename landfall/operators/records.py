@@ -134,8 +134,16 @@ def course_key(vendor: Column, record: Column) -> Column:
         .when(vendor == "coursera", _text_of(vget(record, "$.contentId")))
         .when(vendor == "linkedin", _text_of(vget(record, "$.urn")))
     )
-    is_obj = kind(record) == "object"
-    return F.when(is_obj & (strip_unicode(key) != ""), key)
+    return _usable(key, record)
+
+
+def _usable(key: Column, record: Column) -> Column:
+    return F.when((kind(record) == "object") & (strip_unicode(key) != ""), key)
+
+
+def text_key(value: Column, record: Column) -> Column:
+    """A value of a record as its key, under the rules of :func:`course_key`."""
+    return _usable(_text_of(value), record)
 
 
 def extract_course_keys(records: DataFrame) -> DataFrame:

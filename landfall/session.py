@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "landfall") -> SparkSession:
@@ -68,3 +68,10 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_output(spark: SparkSession, job: str) -> str:
     """A new, never-used folder for one run of ``job`` under the work folder."""
     return os.path.join(work_dir(spark), job, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result that a job reads more than once into the work folder, and read it back from there."""
+    at = fresh_output(df.sparkSession, name)
+    df.write.parquet(at)
+    return df.sparkSession.read.schema(df.schema).parquet(at)
