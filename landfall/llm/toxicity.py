@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrow import Words, byte_hashes, mix, slices, tokenize
 from landfall.llm.languages import LETTERS, held_out
-from landfall.llm.sampling import labelled_sample
+from landfall.llm.sampling import labelled_sample, labelled_texts
 from landfall.sources.tables import read_table
 
 INSULTS = "idiot moron stupid scum loser pathetic worthless disgusting".split()
@@ -49,6 +49,10 @@ _BOUNDARY = re.compile(rb"[.!?;:\n]")
 #: A feature is learned only if chance puts so many of its texts among the toxic ones this rarely.
 SIGNIFICANCE = 0.001
 
+#: How many texts of each label the lexicon is learned from, and how long they may be if there are enough of them.
+TEXTS_PER_LABEL = 3000
+SAMPLE_CHARACTERS = 6000
+
 
 @dataclass
 class Lexicon:
@@ -175,7 +179,7 @@ def score_texts(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     return 1 - innocent
 
 
-def score(documents: DataFrame, labelled: DataFrame, texts_per_label: int = 3000, sample_characters: int = 6000) -> DataFrame:
+def score(documents: DataFrame, labelled: DataFrame, texts_per_label: int = TEXTS_PER_LABEL, sample_characters: int = SAMPLE_CHARACTERS) -> DataFrame:
     """`doc_id` and `score` from 0 to 1 for every document.
 
     `labelled` holds `text` and `toxic`; the lexicon is learned from about `texts_per_label`
@@ -198,5 +202,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels of two documents in three."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").filter(~held_out(3, 1))
-    scored = score(documents, documents.join(labels, "doc_id"))
+    scored = score(documents, labelled_texts(documents, labels, "toxic", TEXTS_PER_LABEL, SAMPLE_CHARACTERS))
     return scored.select("doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
