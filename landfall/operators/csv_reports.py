@@ -29,11 +29,10 @@ def read_report(payload: bytes, names: Mapping[str, Sequence[str]], optional: Se
         text = payload.decode("utf-8-sig")
     except UnicodeDecodeError:
         return NOT_UTF8, []
-    csv.field_size_limit(sys.maxsize)
-    try:
-        records = [record for record in csv.reader(io.StringIO(text, newline=""), strict=True) if record]
-    except csv.Error:
+    if text.count('"') % 2:
         return OPEN_QUOTE, []
+    csv.field_size_limit(sys.maxsize)
+    records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
     header = [name.strip().lower() for name in records[0]] if records else []
     places = {field: next((i for i, name in enumerate(header) if name in known), None) for field, known in names.items()}
     if any(place is None and field not in optional for field, place in places.items()):

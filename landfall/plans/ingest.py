@@ -41,10 +41,20 @@ COLUMNS = ["response_id", "vendor", "data_domain", "run_id", "course_id", "page_
 
 
 def known_events(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """The ledger of the tables, with what earlier jobs appended in a landing tree."""
+    """The ledger of the tables, with what earlier jobs appended in a landing tree.
+
+    Events of a nightly job count only once the job is committed.
+    """
     events = tables.ledger_events(spark, folder)
-    appended = None if target is None else tables.read_if_present(spark, f"{target}/ledger_append", events.schema)
-    return events if appended is None else events.unionByName(appended)
+    if target is None:
+        return events
+    appended = tables.read_if_present(spark, f"{target}/ledger_append", events.schema)
+    known = events if appended is None else events.unionByName(appended)
+    commits = tables.read_if_present(spark, f"{target}/night_commits")
+    if commits is None:
+        return known
+    nightly = spark.read.schema(events.schema.add("job", "string")).parquet(f"{target}/night_events")
+    return known.unionByName(nightly.join(commits.select("job").distinct(), "job", "left_semi").drop("job"))
 
 
 def _open_responses(spark: SparkSession, folder: str, vendor: str, domains: Sequence[str] | None = None,
@@ -86,7 +96,7 @@ def _decide(pages: DataFrame, key: Sequence[str], chain: Sequence[str], order: s
     return ingest.discard_after_failure(decided, chain, order)
 
 
-def _replace(rows: DataFrame, partitions: Sequence[str]):
+def replace_partitions(rows: DataFrame, partitions: Sequence[str]):
     """A writer that replaces the partitions it touches and leaves the others."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
 
@@ -100,9 +110,9 @@ def _land(spark: SparkSession, folder: str, pages: DataFrame, out: str) -> DataF
     written = landing.write_pages(landing.clustered_by_page(stored.select(
         *landing.PAGE_KEY, "response_id", "window_start", "fetched_at", "request_parameters", "records_count",
         "body")), f"{out}/pages").join(pages.select("run_id").distinct(), "run_id", "left_semi")
-    _replace(landing.manifest_rows(written.withColumn("sha256", F.sha2("body", 256))), landing.PAGE_PARTITIONS).json(
+    replace_partitions(landing.manifest_rows(written.withColumn("sha256", F.sha2("body", 256))), landing.PAGE_PARTITIONS).json(
         f"{out}/manifests")
-    _replace(dated.filter(~F.col("stored")).select(
+    replace_partitions(dated.filter(~F.col("stored")).select(
         "response_id", "vendor", "data_domain", "run_id", "course_id", "page_offset", "http_status", "reason",
         redact_text(F.col("error_text")).alias("error_text"),
     ), ["vendor", "run_id"]).parquet(f"{out}/quarantine")
@@ -113,7 +123,7 @@ def _work_status(failed: Column, terminal: Column) -> Column:
     return F.when(terminal, F.lit(ingest.TERMINAL)).when(failed, F.lit(ingest.RETRYABLE)).otherwise(F.lit(WORK_COMPLETED))
 
 
-def _course_results(pages: DataFrame, courses: DataFrame, domain: str) -> DataFrame:
+def course_results(pages: DataFrame, courses: DataFrame, domain: str) -> DataFrame:
     """(run_id, course_id, status) of the courses of complete catalogs, by the pages of their own domain."""
     broken = pages.filter((F.col("data_domain") == "course_catalog") & (F.col("status") != WORK_COMPLETED)).select("run_id")
     failed = pages.filter((F.col("data_domain") == domain) & (F.col("status") != WORK_COMPLETED)).groupBy(
@@ -239,7 +249,7 @@ def levelup(spark: SparkSession, folder: str, target: str | None = None) -> Data
         ok.alias("courses_succeeded"), bad.alias("courses_failed"),
         F.coalesce(F.col("records_by_domain"), ingest.empty_counts()).alias("records_by_domain"),
     )
-    return _close(spark, folder, out, pages, report, _course_results(pages, courses, "learning_history"))
+    return _close(spark, folder, out, pages, report, course_results(pages, courses, "learning_history"))
 
 
 # SkillUP and DataCamp ------------------------------------------------------
@@ -391,7 +401,7 @@ def _catalog_job(spark: SparkSession, folder: str, vendor: str, target: str | No
         ok.alias("courses_succeeded"), bad.alias("courses_failed"),
         F.coalesce(F.col("records_by_domain"), ingest.empty_counts()).alias("records_by_domain"),
     )
-    return _close(spark, folder, out, decided, report, _course_results(decided, courses, "course_detail"))
+    return _close(spark, folder, out, decided, report, course_results(decided, courses, "course_detail"))
 
 
 def coursera(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -536,11 +546,11 @@ def harvard(spark: SparkSession, folder: str, target: str | None = None) -> Data
     landable = fresh.filter(F.col("reason").isNull()).withColumn("_n", F.row_number().over(first)) \
         .filter("_n = 1").drop("_n")
     dated = landable.join(ingestion_dates(tables.run_options(spark, folder)), "run_id", "left")
-    _replace(dated, FOLDER_KEY).parquet(f"{out}/files")
-    _replace(fresh.filter(F.col("reason").isNotNull()).drop("raw_payload"), ["vendor", "run_id"]).parquet(
+    replace_partitions(dated, FOLDER_KEY).parquet(f"{out}/files")
+    replace_partitions(fresh.filter(F.col("reason").isNotNull()).drop("raw_payload"), ["vendor", "run_id"]).parquet(
         f"{out}/file_quarantine")
     landed = spark.read.schema(dated.schema).parquet(f"{out}/files").join(opened.select("run_id"), "run_id", "left_semi")
-    _replace(folder_manifests(manifest_entries(landed)), FOLDER_KEY).json(f"{out}/file_manifests")
+    replace_partitions(folder_manifests(manifest_entries(landed)), FOLDER_KEY).json(f"{out}/file_manifests")
     per_run_files = landed.groupBy("run_id").agg(F.count("*").alias("files_landed"))
     rejected = fresh.filter(F.col("reason").isNotNull()).groupBy("run_id").agg(F.count("*").alias("files_rejected"))
 

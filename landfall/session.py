@@ -14,6 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: How manifests write instants, so that no microsecond is lost.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "landfall") -> SparkSession:
     """A session tuned for these jobs: UTC clock, AQE on, UI off, no speculation.

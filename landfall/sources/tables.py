@@ -16,7 +16,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """Load a Parquet folder that a job may not have written yet.
 
     A stated schema keeps the types of partition columns, so that a run named 0012 stays text.

@@ -24,6 +24,9 @@ from landfall.sources import tables
 from landfall.streaming.sources import stream_table
 
 PATH_KEY = ["vendor", "data_domain", "remote_path"]
+#: What a landed file holds; stated when it is read, so that a run named 0012 stays text.
+LANDED_SCHEMA = ("vendor string, data_domain string, remote_path string, download_id bigint, run_id string, "
+                                   "report_date date, file_size bigint, raw_payload binary")
 
 
 def backfill_report_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> str:
@@ -43,10 +46,11 @@ def backfill_report_stream(spark: SparkSession, folder: str, out: str, max_files
         matched = reports.expected_matches(downloads, feeds).withColumn(
             "reason", reports.reject_reason(F.col("raw_payload"), F.col("file_name"), F.col("file_size")))
         matched = matched.join(dates, "run_id", "left").cache()
+        # A batch that runs again after a stop replaces what it had quarantined.
         matched.filter(F.col("reason").isNotNull()).drop("raw_payload").withColumn("batch_id", F.lit(batch_id)) \
-            .write.mode("append").parquet(quarantine)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine)
         done = ingested
-        before = tables.read_if_present(spark, landed)
+        before = tables.read_if_present(spark, landed, LANDED_SCHEMA)
         if before is not None:
             done = done.unionByName(before.select(*PATH_KEY))
         fresh = matched.filter(F.col("reason").isNull()).join(done, PATH_KEY, "left_anti")
@@ -86,10 +90,8 @@ def backfilled_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every expected daily file landed by the backfill stream, once per path."""
     use_utc(spark)
     landed = backfill_report_stream(spark, folder, fresh_output(spark, "report_backfill"))
-    files = tables.read_if_present(spark, landed)
-    if files is None:
-        return spark.createDataFrame([], "vendor string, data_domain string, remote_path string, download_id bigint, "
-                                         "run_id string, report_date date, file_size bigint, sha256 string")
+    files = tables.read_if_present(spark, landed, LANDED_SCHEMA)
+    files = spark.createDataFrame([], LANDED_SCHEMA) if files is None else files
     return files.select(
         "vendor", "data_domain", "remote_path", "download_id", "run_id", "report_date", "file_size",
         F.sha2("raw_payload", 256).alias("sha256"),

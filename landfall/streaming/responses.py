@@ -24,6 +24,10 @@ from landfall.sources import tables
 from landfall.sources.responses import latest_version
 from landfall.streaming.sources import stream_table
 
+#: What a page of the log holds; stated when it is read, so that a run named 0012 stays text.
+LOG_SCHEMA = ("vendor string, data_domain string, ingestion_date date, run_id string, course_id string, "
+                                "page_offset bigint, response_id bigint, fetched_at timestamp, body binary")
+
 
 def _newer(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Batch winners whose version beats the stored version of their page key."""
@@ -79,7 +83,8 @@ def landed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Stored pages after streaming every response: the current version of each page key."""
     use_utc(spark)
     log = land_response_stream(spark, folder, fresh_output(spark, "response_stream"))
-    current = latest_version(spark.read.parquet(log), landing.PAGE_KEY)
+    pages = tables.read_if_present(spark, log, LOG_SCHEMA)
+    current = latest_version(spark.createDataFrame([], LOG_SCHEMA) if pages is None else pages, landing.PAGE_KEY)
     return current.select(
         *landing.PAGE_KEY, "response_id",
         F.octet_length("body").cast("bigint").alias("byte_length"), F.sha2("body", 256).alias("sha256"),
