@@ -10,8 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 
+from landfall.llm.arrow import slices
+
 
 #: Numbers below this take one byte before compression, larger ones four more.
 SHORT = 255
@@ -36,6 +39,17 @@ def unpacked(data: bytes) -> tuple[np.ndarray, bytes]:
     return numbers, raw[count + 4 * long :]
 
 
+def even_slices(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose values take about the same size, `limit` bytes at most unless one value is longer.
+
+    Memory that a run needed goes back before the next one is cut.
+    """
+    size = pc.sum(pc.binary_length(batch.column(column))).as_py() or 0
+    for part in slices(batch, column, size // max(1, -(-size // limit)) + 1):
+        yield part
+        pa.default_memory_pool().release_unused()
+
+
 def block_numbers() -> Iterator[int]:
     """Numbers that no other task gives its blocks. A repeated task may number other blocks so: store them first."""
     context = TaskContext.get()

@@ -33,14 +33,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.llm.arrow import binary_values, slices, text_bytes
-from landfall.llm.blocks import as_row, block_numbers, offsets, packed, unpacked
+from landfall.llm.arrow import binary_values, text_bytes
+from landfall.llm.blocks import as_row, block_numbers, even_slices, offsets, packed, unpacked
 from landfall.llm.components import stored
 from landfall.llm.pretokens import character_kinds, cuts, numbered
 from landfall.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 16 << 20
 #: A task remembers the tokens of so many words before it starts anew.
 REMEMBERED_WORDS = 1 << 18
 
@@ -79,7 +79,7 @@ def word_blocks(documents: DataFrame, buckets: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = block_numbers()
         for batch in batches:
-            for part in slices(batch, "text", BLOCK_BYTES):
+            for part in even_slices(batch, "text", BLOCK_BYTES):
                 data, bounds = text_bytes(part.column("text"))
                 words, codes, starts = numbered(data, bounds, lambda some, begins: cuts(some, begins, shared.value))
                 per_text = np.diff(np.searchsorted(starts, bounds))
@@ -162,7 +162,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         table[list(shared.value.values())] = list(shared.value)
         table = pa.array(table, pa.large_binary())
         for batch in batches:
-            for part in slices(batch, "tokens", BLOCK_BYTES):
+            for part in even_slices(batch, "tokens", BLOCK_BYTES // 4):
                 ids, ends = binary_values(part.column("tokens"))
                 joined = table.take(pa.array(ids.view("<u4")))
                 places = np.frombuffer(joined.buffers()[1], np.int64)[ends // 4]
