@@ -7,9 +7,14 @@ that, documents are laid out in rings by their size, each one ring wide, and bou
 documents are copied into the next ring.
 
 Every region gets a pivot. Documents that link to it are connected and need no comparison
-with each other. What stays apart in a region is compared once more, pair by pair, unless
-bounds rule the pair out: by the triangle inequality the distance to a pivot may differ by
-the threshold at most, and a bit signature never shows more differences than two sets have.
+with each other. Regions that stay in many parts are divided again, as long as that helps:
+each draws a new pivot, links are added, and its documents are laid out in cells by their
+distance to the pivot. By the triangle inequality two documents that link lie in the same
+cell or in neighbouring ones, so every document is copied into the next cell. The pivot,
+compared with all, leaves. That distance is the number of bits in which two signatures
+differ, a metric that never shows more differences than two sets have.
+
+The few documents outside the largest part of a region are then compared with the rest.
 Links are always confirmed on whole n-gram sets, so the result is exact.
 
 Documents with equal sets are one node. A text with fewer words than an n-gram is one
@@ -36,9 +41,11 @@ from landfall.sources.tables import read_table
 FREQUENT_LIMIT = 1 << 20
 FREQUENT_FROM = 24
 #: A signature has so many 64-bit words, doubled until it has a bit for each n-gram, so that it tells long texts apart
-#: as well as short ones. Folded to a sketch it is small enough to travel with every region.
+#: as well as short ones. Folded to this length again, as a sketch, it travels with every region.
 SIGNATURE_WORDS = 16
-SKETCH_WORDS = 4
+SKETCH = [f"bits_{part}" for part in range(SIGNATURE_WORDS)]
+#: A region with more documents than this outside its largest part is divided again.
+CROWDED_FROM = 8
 ID_BITS = 24
 
 
@@ -118,19 +125,31 @@ def profiles(documents: DataFrame, width: int, percent: int, frequent: np.ndarra
 def regions(sets: DataFrame, percent: int) -> DataFrame:
     """Which sets meet in which region, a shared n-gram and a ring of sizes, and the region's pivot.
 
-    `home` is false for boundary copies. Each region draws its own pivot, so that documents which
-    meet in many regions are compared with many pivots and few of them stay apart.
+    `home` is false for boundary copies. What comes before the first n-gram that two sets share
+    is missing from the other one, so its position sets a `limit` to the other's size. Sets
+    whose limit lies below all sizes of a region leave it.
+
+    Each region draws its own pivot, so that documents which meet in many regions are compared
+    with many pivots and few of them stay apart.
     """
-    ring = F.floor(F.log("n_shingles") / math.log(100.001 / percent)).cast("int")
-    seeds = sets.select("id", ring.alias("ring"), F.explode("prefix").alias("seed"))
+
+    def ring(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(100.001 / percent)).cast("int")
+
+    seeds = sets.select("id", "n_shingles", F.posexplode("prefix").alias("at", "seed"))
     shared = seeds.groupBy("seed").count().filter("count > 1").select("seed")
-    ring = F.col("ring")
-    placed = seeds.join(shared, "seed").select("id", "seed", F.explode(F.array(
-        F.struct(ring, F.lit(True).alias("home")), F.struct((ring + 1).alias("ring"), F.lit(False).alias("home")))).alias("place"))
-    placed = placed.select("id", F.xxhash64("seed", "place.ring").alias("region"), "place.home")
-    busy = placed.groupBy("region").agg(F.count("*").alias("members"), F.max("home").alias("any"),
+    limit = F.floor((100 + percent) * (F.col("n_shingles") - F.col("at")) / percent) - F.col("n_shingles")
+    home = F.struct(ring(F.col("n_shingles")).alias("ring"), F.lit(True).alias("home"))
+    copy = F.struct((home["ring"] + 1).alias("ring"), F.lit(False).alias("home"))
+    placed = seeds.join(shared, "seed").withColumn("limit", limit).select(
+        "id", "seed", "n_shingles", "limit", F.explode(F.when(ring(F.col("limit")) > home["ring"], F.array(home, copy)).otherwise(
+            F.array(home))).alias("place"))
+    placed = placed.select("id", F.xxhash64("seed", "place.ring").alias("region"), "place.home", "n_shingles", "limit")
+    smallest = placed.groupBy("region").agg(F.min("n_shingles").alias("smallest"))
+    usable = placed.join(smallest, "region").filter("limit >= smallest").select("id", "region", "home", "limit")
+    busy = usable.groupBy("region").agg(F.count("*").alias("members"), F.max("home").alias("any"),
                                         F.min_by("id", F.xxhash64("id", "region")).alias("pivot")).filter("members > 1 and any")
-    return placed.join(busy.select("region", "pivot"), "region")
+    return usable.join(busy.select("region", "pivot"), "region")
 
 
 def folded(signature: Column, part: Column, length: Column) -> Column:
@@ -193,6 +212,43 @@ def confirmed(pairs: DataFrame, documents: DataFrame, width: int) -> DataFrame:
     return joined.select("a", "b", "left", "right").mapInArrow(compare, f"a {kind}, b {kind}, common bigint, union bigint")
 
 
+def differing_bits(left: str, right: str) -> Column:
+    """In how many bits two sketches differ, given the prefixes of their columns."""
+    return sum((F.bit_count(F.col(left + bits).bitwiseXOR(F.col(right + bits))) for bits in SKETCH), F.lit(0))
+
+
+def in_parts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of all regions that `links` leave in several parts.
+
+    `label` names a member's part, `main` the largest part of its region, and `outside` counts
+    the members of all others.
+    """
+    labels = connected(links).withColumnRenamed("node", "id")
+    named = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    parts = named.groupBy("region", "label").agg(F.count("*").alias("n"), F.max("home").alias("home"))
+    split = parts.groupBy("region").agg(F.max_by("label", "n").alias("main"), (F.sum("n") - F.max("n")).alias("outside"),
+                                        F.max("home").alias("any")).filter("outside > 0 and any").drop("any")
+    return named.join(split, "region")
+
+
+def divided(crowded: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of a new pivot and a member that may link to it, and the members in cells around their pivots."""
+    pivots = crowded.groupBy("region").agg(
+        F.min_by(F.struct("id", "label", "n_shingles", *SKETCH), F.xxhash64("id", "region")).alias("pivot"),
+        F.max("n_shingles").alias("largest"))
+    far = differing_bits("", "pivot.")
+    cell_width = F.floor((100 - percent) * 2 * F.col("largest") / (100 + percent)) + 1
+    placed = stored(crowded.join(pivots, "region").filter("id != pivot.id").select(
+        "region", "id", "limit", "n_shingles", *SKETCH, F.floor(far / cell_width).alias("cell"), F.col("pivot.id").alias("pivot"),
+        ((F.col("label") != F.col("pivot.label"))
+         & (far * (100 + percent) <= (100 - percent) * (F.col("n_shingles") + F.col("pivot.n_shingles")))).alias("near")), "cells")
+    spokes = placed.filter("near").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+    copies = F.explode(F.array(F.struct("cell", F.lit(True).alias("home")),
+                               F.struct((F.col("cell") + 1).alias("cell"), F.lit(False).alias("home")))).alias("place")
+    cells = placed.select("*", copies)
+    return spokes, cells.select(F.xxhash64("region", "place.cell").alias("region"), "id", "place.home", "limit", "n_shingles", *SKETCH)
+
+
 def groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id`, the smallest id reachable by links, for every document.
 
@@ -204,34 +260,40 @@ def groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     filled = profiled.filter("n_shingles > 0")
     sets = stored(filled.groupBy(*key).agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"),
                                            F.first("signature").alias("signature")), "sets")
-    members = stored(regions(sets, percent), "regions")
-
-    near = F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")
-    spokes = members.filter("id != pivot").select(*near)
-    measured = stored(confirmed(plausible(spokes, sets, percent), documents, width), "measured")
-    is_link = 100 * F.col("common") >= percent * F.col("union")
-    links = measured.filter(is_link).select("a", "b")
-
-    labels = connected(links)
-    labelled = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-    split = labelled.groupBy("region").agg((F.min("label") != F.max("label")).alias("split")).filter("split").select("region")
-    distance = measured.select("a", "b", (1 - F.col("common") / F.col("union")).alias("distance"))
-    open_members = labelled.join(split, "region").select(
-        "region", "id", "home", "label", *near).join(distance, ["a", "b"], "left").drop("a", "b")
-    sketches = sets.select("id", "n_shingles", *[folded(F.col("signature"), F.lit(part), F.lit(SKETCH_WORDS)).alias(f"bits_{part}")
-                                                 for part in range(SKETCH_WORDS)])
-    open_members = stored(open_members.join(sketches, "id"), "open-members")
-    left, right = open_members.alias("x"), open_members.alias("y")
-    reach = 1 - percent / 100 + 1e-9
-    differing = sum((F.bit_count(F.col(f"x.bits_{part}").bitwiseXOR(F.col(f"y.bits_{part}"))) for part in range(SKETCH_WORDS)), F.lit(0))
-    rest = left.join(right, (F.col("x.region") == F.col("y.region")) & (F.col("x.id") < F.col("y.id"))
-                     & (F.col("x.label") != F.col("y.label")) & (F.col("x.home") | F.col("y.home"))
-                     & F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= reach, F.lit(True))
-                     & (differing * (100 + percent) <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles"))))
-    rest = plausible(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets, percent)
-    rest = rest.join(measured.select("a", "b"), ["a", "b"], "left_anti")
-    more = stored(confirmed(rest, documents, width).filter(is_link).select("a", "b"), "more-links")
-    final = connected(links.union(more)).withColumnRenamed("node", "id")
+    placed = stored(regions(sets, percent), "regions")
+
+    def measure(pairs: DataFrame) -> DataFrame:
+        compared = confirmed(plausible(pairs, sets, percent), documents, width)
+        return stored(compared.select("a", "b", (100 * F.col("common") >= percent * F.col("union")).alias("linked")), "measured")
+
+    others = placed.filter("id != pivot")
+    measured = measure(others.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")))
+    sketches = sets.select("id", "n_shingles", *[folded(F.col("signature"), F.lit(part), F.lit(SIGNATURE_WORDS)).alias(bits)
+                                                 for part, bits in enumerate(SKETCH)])
+    members = stored(in_parts(others.select("region", "id", "home", "limit"), measured.filter("linked").select("a", "b")).join(
+        sketches, "id"), "members")
+    before = math.inf
+    while True:
+        crowded = members.filter(F.col("outside") > CROWDED_FROM)
+        comparisons = crowded.agg(F.sum("outside")).first()[0] or 0
+        if comparisons == 0 or comparisons > 0.8 * before:
+            break
+        before = comparisons
+        spokes, cells = divided(crowded, percent)
+        measured = measured.union(measure(spokes.join(measured, ["a", "b"], "left_anti")))
+        rest = members.filter(F.col("outside") <= CROWDED_FROM).select(cells.columns)
+        members = stored(in_parts(rest.union(cells), measured.filter("linked").select("a", "b")), "members")
+
+    left, right = members.filter("label != main").alias("x"), members.alias("y")
+    open_pairs = left.join(right, (F.col("x.region") == F.col("y.region")) & (F.col("x.label") != F.col("y.label"))
+                           & ((F.col("y.label") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
+                           & (F.col("x.home") | F.col("y.home"))
+                           & (F.col("x.n_shingles") <= F.col("y.limit")) & (F.col("y.n_shingles") <= F.col("x.limit"))
+                           & (differing_bits("x.", "y.") * (100 + percent)
+                              <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles"))))
+    open_pairs = open_pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    measured = measured.union(measure(open_pairs.join(measured, ["a", "b"], "left_anti")))
+    final = connected(measured.filter("linked").select("a", "b")).withColumnRenamed("node", "id")
     named = stored(sets.join(final, "id", "left").select(*key, F.coalesce("label", "id").alias("component_id")), "groups")
     return profiled.select("doc_id", *key).join(named, key, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -85,8 +86,8 @@ def test_pipeline_keeps_a_passage_of_two_documents_once(spark):
     assert {r["doc_id"]: r["text"].split("\n") for r in left.collect()} == {1: rows[1], 2: rows[2][1:], 3: long}
 
 
-@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
-def test_near_duplicate_groups_match_all_pairs(documents, texts, width, percent):
+def all_pairs(texts: list[str | None], width: int, percent: int) -> dict[int, tuple[int, int]]:
+    """Set size and smallest reachable row of each text, by comparing every text with every other."""
     sets = []
     for text in texts:
         tokens = words(lower(text or ""))
@@ -97,9 +98,30 @@ def test_near_duplicate_groups_match_all_pairs(documents, texts, width, percent)
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((label[a], label[b]))
             label = [low if x == high else x for x in label]
+    return {i: (len(sets[i]), label[i]) for i in range(len(texts))}
+
+
+@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
+def test_near_duplicate_groups_match_all_pairs(documents, texts, width, percent):
     rows = near_duplicates.groups(documents, width, percent).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {
-        i: (len(sets[i]), label[i]) for i in range(len(texts))}
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == all_pairs(texts, width, percent)
+
+
+def test_crowd_of_near_copies_matches_all_pairs(spark, monkeypatch):
+    """Copies of one text with some words changed: some link, most don't, and all meet in the same regions."""
+    monkeypatch.setattr(near_duplicates, "CROWDED_FROM", 2)
+    draw = random.Random(5)
+    texts = []
+    for copy in range(260):
+        tokens = [f"w{i}" for i in range(draw.choice([100, 118, 120]))]
+        for place in draw.sample(range(len(tokens)), draw.randrange(1, 8)):
+            tokens[place] = draw.choice(["red", "green", f"new{copy}"])
+        texts.append(" ".join(tokens))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    expected = all_pairs(texts, 4, 85)
+    assert 20 < len({component for _, component in expected.values()}) < 240
+    rows = near_duplicates.groups(documents, 4, 85).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected
 
 
 def test_long_near_duplicates_link_across_signature_lengths(spark):
