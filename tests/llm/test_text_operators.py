@@ -158,6 +158,26 @@ def test_benchmark_item_is_found_when_equal_values_become_different(spark):
     assert found == {(1, 1), (2, 1), (3, 1), (5, 2), (6, 2)}
 
 
+def test_scattered_fragments_are_no_benchmark_item(spark):
+    """Six windows of an item in another order, each once, against the same passage in one piece."""
+    item = [f"term{i}" for i in range(60)]
+    pieces = [item[at : at + 8] + [f"other{at}", "words"] for at in (50, 40, 30, 20, 10, 0)]
+    whole = prose(3, 20).split() + item[5:20] + prose(4, 20).split()
+    rows = [(1, " ".join(word for piece in pieces for word in piece)), (2, " ".join(whole))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_items(documents, benchmark).select("doc_id", "found_windows", "item_windows").collect()
+    assert [tuple(row) for row in found] == [(2, 8, 53)]
+
+
+def test_short_benchmark_items_are_found_whole(spark):
+    rows = [(1, "He asked: Who painted the blue ceiling? Nobody knew."), (2, "Who painted the ceiling blue?"), (3, "Yes, who knows.")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "who painted the blue ceiling"), (2, "yes")], "item_id long, text string")
+    found = decontamination.find_items(documents, benchmark).collect()
+    assert {(row["doc_id"], row["item_id"]) for row in found} == {(1, 1)}
+
+
 def test_longest_url_rule_wins(spark):
     cases = {"http://a.net/x": "net/", "https://WWW.Example.NET/en/1?q": "example.net/en/", "http://xexample.com/de/": None,
              "http://example.com/de/7#t": "example.com/de/", "http://net": None, "no scheme": None, None: None, "http://x.org/fr/": "org/fr/"}
