@@ -66,7 +66,7 @@ def _matches(rule: SecretRule, rank: int) -> Column:
         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("value"))
     rows = bind(pieces, lambda found: F.transform(found, lambda x, i: F.struct(
-        F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), i.alias("nth"),
+        F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), F.lit(rule.key).alias("rule"), i.alias("nth"),
         F.length(x["gap"]).cast("long").alias("gap"), F.length(x["match"]).cast("long").alias("width"),
         (F.length(x["value"]) >= rule.min_length).alias("long_enough"))))
     due = ~F.coalesce(F.array_contains("seen", rule.key), F.lit(False))
@@ -90,20 +90,24 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None,
     scanned = blobs.select("blob", F.array_except(keys, "seen").alias("rules"), F.inline_outer(found))
     so_far = Window.partitionBy("blob", "rank").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     placed = scanned.withColumn("end", F.sum(F.col("gap") + F.coalesce("width", F.lit(0))).over(so_far))
-    span = F.when(F.col("long_enough"), F.struct((F.col("end") - F.col("width")).alias("start"), "rank", "kind", "end"))
+    span = F.when(F.col("long_enough"), F.struct((F.col("end") - F.col("width")).alias("start"), "rank", "kind", "end", "rule"))
     return placed.groupBy("blob").agg(F.first("rules").alias("rules"),
                                       F.sort_array(F.collect_list(span)).alias("spans"))
 
 
 def findings(versions: DataFrame, ledger: DataFrame, rules: tuple[SecretRule, ...] = ALL_RULES) -> DataFrame:
-    """Every row of `versions` with `secrets`, the spans the ledger holds for its text."""
-    kinds = [rule.kind for rule in rules]
-    hits = ledger.select("blob", F.explode("spans").alias("span")).filter(F.col("span.kind").isin(kinds))
-    hits = stored(hits.groupBy("blob").agg(F.sort_array(F.collect_set("span")).alias("secrets")), "secret-findings")
+    """Every row of `versions` with `secrets`, the spans that these versions of the rules found in its text.
+
+    A column that is already named `secrets` is replaced.
+    """
+    current = [rule.key for rule in rules]
+    hits = ledger.select("blob", F.explode("spans").alias("span")).filter(F.col("span.rule").isin(current))
+    span = F.struct("span.start", "span.rank", "span.kind", "span.end")
+    hits = stored(hits.groupBy("blob").agg(F.sort_array(F.collect_set(span)).alias("secrets")), "secret-findings")
     addressed = versions.withColumn("secrets_blob", address(F.col("text")))
     joined = addressed.join(hits, addressed["secrets_blob"] == hits["blob"], "left")
     empty = F.array().cast("array<struct<start:bigint,rank:int,kind:string,end:bigint>>")
-    return joined.select(*[versions[name] for name in versions.columns], F.coalesce(hits["secrets"], empty).alias("secrets"))
+    return joined.select(*[versions[name] for name in versions.columns if name.lower() != "secrets"], F.coalesce(hits["secrets"], empty).alias("secrets"))
 
 
 def _listed(spans: Column) -> Column:

@@ -197,7 +197,21 @@ def test_secrets_are_scanned_once_and_found_on_all_paths(spark):
     assert found[3] == found[4] == []
     assert ledger.count() == 3 and secrets.scan_unseen(paths, ledger).count() == 0
     newer = (*secrets.ALL_RULES[:-1], secrets.SecretRule("word", "password", version=2))
-    assert [r["rules"] for r in secrets.scan_unseen(paths, ledger, newer).collect()] == [["word@2"]] * 3
+    update = secrets.scan_unseen(paths, ledger, newer).cache()
+    assert [r["rules"] for r in update.collect()] == [["word@2"]] * 3
+    again = secrets.findings(paths.withColumn("secrets", F.lit(1)), ledger.union(update), newer)
+    assert again.columns == ["doc_id", "text", "secrets"]
+    assert [s["kind"] for s in again.filter("doc_id = 1").first()["secrets"]] == ["assign", "word", "access", "hex"]
+
+
+def test_findings_of_an_old_rule_version_end_with_it(spark):
+    # These codes are made up for the test.
+    paths = spark.createDataFrame([(1, "code aa11 and code bb22")], "doc_id long, text string")
+    old, new = (secrets.SecretRule("code", pattern, version=version) for version, pattern in ((1, "(aa11)"), (2, "(bb22)")))
+    ledger = secrets.scan_unseen(paths, None, (old,)).cache()
+    ledger = ledger.union(secrets.scan_unseen(paths, ledger, (new,)))
+    assert [s["start"] for s in secrets.findings(paths, ledger, (new,)).first()["secrets"]] == [19]
+    assert [s["start"] for s in secrets.findings(paths, ledger, (old,)).first()["secrets"]] == [5]
 
 
 def test_mix_meets_its_targets(documents, texts):
