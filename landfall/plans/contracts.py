@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landfall.functions.iso import iso_to_instant
 from landfall.functions.json import as_array, as_bool, as_int, as_number, as_string
 from landfall.operators import contracts, records
-from landfall.session import use_utc
+from landfall.session import prepare
 from landfall.sources import tables
 from landfall.sources.responses import latest_version_flag, parsed_successes
 
@@ -17,7 +17,7 @@ EXCLUDED_COURSE_VENDOR = "linkedin learning"
 
 def levelup_pages(spark: SparkSession, folder: str, domain: str) -> DataFrame:
     """Parsed successful LevelUP pages of one domain (copies not yet dropped)."""
-    use_utc(spark)
+    prepare(spark)
     resp = tables.api_responses(spark, folder).filter(
         (F.col("vendor") == "levelup") & (F.col("data_domain") == domain)
     ).select("response_id", "vendor", "data_domain", "run_id", "course_id", "page_offset", "fetched_at",

@@ -16,7 +16,7 @@ from landfall.operators.csv_reports import report_records
 from landfall.operators.ledger import WORK_COMPLETED
 from landfall.operators.verdicts import HARVARD
 from landfall.plans import contracts, paging, routes
-from landfall.session import fresh_output, stored, use_utc
+from landfall.session import fresh_output, prepare, stored
 from landfall.sources import tables
 from landfall.sources.responses import parsed_successes
 
@@ -35,7 +35,7 @@ def report_history(spark: SparkSession, folder: str) -> DataFrame:
     Of several downloads of a path the first storable one counts, as in landing. Files that can't be read go to
     a quarantine table with the reason.
     """
-    use_utc(spark)
+    prepare(spark)
     downloads = tables.report_files(spark, folder)
     usable = downloads.filter(reports.reject_reason(F.col("raw_payload"), F.col("file_name"), F.col("file_size")).isNull())
     matched = reports.expected_matches(usable.select("download_id", "vendor", "data_domain", "remote_path"), tables.report_feeds(spark, folder))

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from landfall.functions.iso import iso_to_instant
 from landfall.operators import ledger
-from landfall.session import fresh_output, use_utc
+from landfall.session import fresh_output, prepare
 from landfall.sources import tables
 
 SERVICE_TIME_ZONE = "Asia/Ho_Chi_Minh"
@@ -28,7 +28,7 @@ STALE_LOCK_MESSAGE = "Stale vendor lock was reclaimed"
 
 
 def _state(spark: SparkSession, folder: str):
-    use_utc(spark)
+    prepare(spark)
     events = tables.ledger_events(spark, folder)
     run_state = ledger.runs(events)
     return events, run_state

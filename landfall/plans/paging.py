@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from landfall.operators import paging, records
-from landfall.session import use_utc
+from landfall.session import prepare
 from landfall.sources import tables
 from landfall.sources.responses import latest_version, parsed_successes
 
@@ -24,7 +24,7 @@ BASE_COLUMNS = ["response_id", "vendor", "data_domain", "run_id", "course_id", "
 
 
 def _object_pages(spark: SparkSession, folder: str, vendors: Sequence[str], domains: Sequence[str]) -> DataFrame:
-    use_utc(spark)
+    prepare(spark)
     resp = tables.api_responses(spark, folder).filter(
         F.col("vendor").isin(*vendors) & F.col("data_domain").isin(*domains)
     ).select(*BASE_COLUMNS)
@@ -157,7 +157,7 @@ def history_page_numbers(spark: SparkSession, folder: str) -> DataFrame:
     Pages are numbered within each window, then shifted by the page count of
     the run's earlier windows, so no task holds a whole run.
     """
-    use_utc(spark)
+    prepare(spark)
     resp = tables.api_responses(spark, folder).filter(
         (F.col("vendor") == "linkedin") & (F.col("data_domain") == "learning_history")
     )

@@ -9,14 +9,14 @@ from landfall.functions.json import as_array, as_string, kind, vget
 from landfall.functions.iso import yyyymmdd_date
 from landfall.operators import planning
 from landfall.plans.responses import course_key_rows
-from landfall.session import use_utc
+from landfall.session import prepare
 from landfall.sources import tables
 from landfall.sources.responses import parsed_successes
 
 
 def windows(spark: SparkSession, folder: str) -> DataFrame:
     """Each LinkedIn run's history range split into windows of at most 14 days."""
-    use_utc(spark)
+    prepare(spark)
     options = tables.run_options(spark, folder).filter(F.col("vendor") == "linkedin")
     return planning.history_windows(options)
 
@@ -45,7 +45,7 @@ def linkedin_detail_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fams_lists(spark: SparkSession, folder: str, key: str) -> DataFrame:
     """Objects of one list of the training-data responses, with position, and the run's filters."""
-    use_utc(spark)
+    prepare(spark)
     resp = tables.api_responses(spark, folder).filter(F.col("vendor") == "fams").select(
         "response_id", "vendor", "data_domain", "run_id", "http_status", "body")
     parsed = parsed_successes(resp)

@@ -19,7 +19,7 @@ from landfall.operators import ledger, reports
 from landfall.operators.landing import join_null_safe
 from landfall.plans.reports import FOLDER_KEY, folder_manifests, manifest_entries
 from landfall.plans.responses import ingestion_dates
-from landfall.session import fresh_output, use_utc
+from landfall.session import fresh_output, prepare
 from landfall.sources import tables
 from landfall.streaming.sources import stream_table
 
@@ -88,7 +88,7 @@ def backfill_report_stream(spark: SparkSession, folder: str, out: str, max_files
 
 def backfilled_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every expected daily file landed by the backfill stream, once per path."""
-    use_utc(spark)
+    prepare(spark)
     landed = backfill_report_stream(spark, folder, fresh_output(spark, "report_backfill"))
     files = tables.read_if_present(spark, landed, LANDED_SCHEMA)
     files = spark.createDataFrame([], LANDED_SCHEMA) if files is None else files

@@ -19,7 +19,7 @@ from landfall.functions.json import parse_body
 from landfall.functions.params import redact_params
 from landfall.operators import landing, records
 from landfall.plans.responses import ingestion_dates
-from landfall.session import fresh_output, use_utc
+from landfall.session import fresh_output, prepare
 from landfall.sources import tables
 from landfall.sources.responses import latest_version
 from landfall.streaming.sources import stream_table
@@ -81,7 +81,7 @@ def land_response_stream(spark: SparkSession, folder: str, out: str, max_files:
 
 def landed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Stored pages after streaming every response: the current version of each page key."""
-    use_utc(spark)
+    prepare(spark)
     log = land_response_stream(spark, folder, fresh_output(spark, "response_stream"))
     pages = tables.read_if_present(spark, log, LOG_SCHEMA)
     current = latest_version(spark.createDataFrame([], LOG_SCHEMA) if pages is None else pages, landing.PAGE_KEY)
