@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.plans import contracts
+from landfall.plans import contracts, responses
 
 
 @F.pandas_udf("long")
@@ -16,6 +16,7 @@ def batch_bytes(body: pd.Series) -> pd.Series:
 
 @pytest.mark.parametrize("job", [
     contracts.enrollment_violations,
+    responses.catalog_course_keys,
 ], ids=lambda job: job.__name__)
 def test_bodies_reach_python_in_small_batches(spark, data_root, job):
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
