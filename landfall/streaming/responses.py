@@ -55,7 +55,7 @@ def land_response_stream(spark: SparkSession, folder: str, out: str, max_files:
                               landing.PAGE_KEY).withColumn(
             "request_parameters", redact_params(F.col("request_parameters")).getField("parameters"))
         new = _newer(best, tables.read_if_present(spark, log, best.schema)).withColumn("batch_id", F.lit(batch_id))
-        new.write.mode("append").partitionBy(*landing.PAGE_PARTITIONS).parquet(log)
+        landing.by_folder(new, landing.PAGE_PARTITIONS).write.mode("append").partitionBy(*landing.PAGE_PARTITIONS).parquet(log)
         # Read back by batch: a batch that was stopped after landing finds its pages here when it runs again.
         logged = spark.read.schema(new.schema)
         touched = logged.parquet(log).filter(F.col("batch_id") == batch_id).select(*landing.MANIFEST_FOLDER).distinct()

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from landfall.plans import contracts, responses
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def batch_bytes(body: pd.Series) -> pd.Series:
     return pd.Series([int(body.map(len).sum())] * len(body))
 
