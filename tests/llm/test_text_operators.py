@@ -178,6 +178,15 @@ def test_short_benchmark_items_are_found_whole(spark):
     assert {(row["doc_id"], row["item_id"]) for row in found} == {(1, 1)}
 
 
+def test_short_benchmark_items_are_found_with_changed_values(spark):
+    """The question and its changed copy are made up for this test."""
+    rows = [(1, "Homework: what do 15 apples cost now? Show your steps."), (2, "What do apples cost now?"), (3, "What do 15 pears cost now?")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "What do 12 apples cost now?"), (2, "Add 3 and 4.")], "item_id long, text string")
+    found = decontamination.find_items(documents, benchmark).collect()
+    assert {(row["doc_id"], row["item_id"]) for row in found} == {(1, 1)}
+
+
 def test_longest_url_rule_wins(spark):
     cases = {"http://a.net/x": "net/", "https://WWW.Example.NET/en/1?q": "example.net/en/", "http://xexample.com/de/": None,
              "http://example.com/de/7#t": "example.com/de/", "http://net": None, "no scheme": None, None: None, "http://x.org/fr/": "org/fr/"}
