@@ -43,3 +43,10 @@ def test_routes_follow_policy(spark, data_root):
             assert r.reason is not None
         if r.discarded:
             assert r.latest
+
+
+def test_routes_are_decided_without_the_bodies(spark, data_root):
+    from landfall.plans import ingest
+
+    files = ingest.routes(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and not any("api_responses" in name for name in files)
