@@ -47,3 +47,12 @@ def test_streamed_pages_of_a_run_share_a_file(spark, many_tasks):
     log = land_response_stream(spark, folder, fresh_output(spark, "streamed-pages"))
     pages = spark.read.parquet(log)
     assert pages.count() == 120 and files_of_runs(pages) == {1}
+
+
+def test_narrow_rows_of_many_folders_are_written_by_several_tasks(spark):
+    out = fresh_output(spark, "many-folders")
+    rows = spark.range(0, 80, 1, 8).select((F.col("id") % 40).cast("string").alias("run_id"), "id")
+    replace_partitions(rows, ["run_id"], narrow=True).parquet(out)
+    files = spark.read.parquet(out).inputFiles()
+    assert len(files) == 40
+    assert len({file.rsplit("/", 1)[1].split("-")[1] for file in files}) > 1
