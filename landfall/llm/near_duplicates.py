@@ -7,12 +7,12 @@ that, documents are laid out in rings by their size, each one ring wide, and bou
 documents are copied into the next ring.
 
 Every region gets a pivot. Documents that link to it are connected and need no comparison
-with each other. Regions that stay in many parts are divided again, as long as that helps:
-each draws a new pivot, links are added, and its documents are laid out in cells by their
-distance to the pivot. By the triangle inequality two documents that link lie in the same
-cell or in neighbouring ones, so every document is copied into the next cell. The pivot,
-compared with all, leaves. That distance is the number of bits in which two signatures
-differ, a metric that never shows more differences than two sets have.
+with each other. Regions that stay in many parts are divided again, as long as that helps and
+many comparisons are left for each document: each draws a new pivot, links are added, and its
+documents are laid out in cells by their distance to the pivot. By the triangle inequality two
+documents that link lie in the same cell or in neighbouring ones, so every document is copied
+into the next cell. The pivot, compared with all, leaves. That distance is the number of bits
+in which two signatures differ, a metric that never shows more differences than two sets have.
 
 The few documents outside the largest part of a region are then compared with the rest.
 Links are always confirmed on whole n-gram sets, so the result is exact.
@@ -46,6 +46,8 @@ SIGNATURE_WORDS = 16
 SKETCH = [f"bits_{part}" for part in range(SIGNATURE_WORDS)]
 #: A region with more documents than this outside its largest part is divided again.
 CROWDED_FROM = 8
+#: Up to so many comparisons for each set of n-grams, the last join costs less than dividing regions again.
+COMPARISONS_EACH = 32
 ID_BITS = 24
 
 
@@ -144,7 +146,7 @@ def regions(sets: DataFrame, percent: int) -> DataFrame:
     placed = seeds.join(shared, "seed").withColumn("limit", limit).select(
         "id", "seed", "n_shingles", "limit", F.explode(F.when(ring(F.col("limit")) > home["ring"], F.array(home, copy)).otherwise(
             F.array(home))).alias("place"))
-    placed = placed.select("id", F.xxhash64("seed", "place.ring").alias("region"), "place.home", "n_shingles", "limit")
+    placed = stored(placed.select("id", F.xxhash64("seed", "place.ring").alias("region"), "place.home", "n_shingles", "limit"), "placed")
     smallest = placed.groupBy("region").agg(F.min("n_shingles").alias("smallest"))
     usable = placed.join(smallest, "region").filter("limit >= smallest").select("id", "region", "home", "limit")
     busy = usable.groupBy("region").agg(F.count("*").alias("members"), F.max("home").alias("any"),
@@ -272,11 +274,11 @@ def groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
                                                  for part, bits in enumerate(SKETCH)])
     members = stored(in_parts(others.select("region", "id", "home", "limit"), measured.filter("linked").select("a", "b")).join(
         sketches, "id"), "members")
-    before = math.inf
+    affordable, before = COMPARISONS_EACH * sets.count(), math.inf
     while True:
         crowded = members.filter(F.col("outside") > CROWDED_FROM)
         comparisons = crowded.agg(F.sum("outside")).first()[0] or 0
-        if comparisons == 0 or comparisons > 0.8 * before:
+        if comparisons <= affordable or comparisons > 0.8 * before:
             break
         before = comparisons
         spokes, cells = divided(crowded, percent)

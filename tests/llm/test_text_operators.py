@@ -124,6 +124,21 @@ def test_crowd_of_near_copies_matches_all_pairs(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected
 
 
+def test_small_crowd_is_compared_without_dividing_it(spark, monkeypatch):
+    """A few near copies among many other texts leave few comparisons for each document, less work than another division."""
+    monkeypatch.setattr(near_duplicates, "CROWDED_FROM", 2)
+    monkeypatch.setattr(near_duplicates, "divided", lambda *_: pytest.fail("regions were divided again"))
+    draw = random.Random(7)
+    texts = [" ".join(f"other{i}x{k}" for k in range(20)) for i in range(150)]
+    for copy in range(12):
+        tokens = [f"w{i}" for i in range(100)]
+        for place in draw.sample(range(len(tokens)), draw.choice([1, 3, 5])):
+            tokens[place] = f"new{copy}"
+        texts.append(" ".join(tokens))
+    rows = near_duplicates.groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4, 85).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == all_pairs(texts, 4, 85)
+
+
 def test_long_near_duplicates_link_across_signature_lengths(spark):
     """Signatures double at 1,024 n-grams; documents on both sides of such a step are still compared rightly."""
     numbers = [str(i) for i in range(5000)]
