@@ -18,18 +18,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def connected(edges: DataFrame) -> DataFrame:
     """`node` and `label`, the smallest node it is connected with, for every node of `edges` (a, b).
 
-    Each round takes the smallest label among the neighbours and then that label's own, so
-    the reach of a label doubles with every round.
+    Each round, every node chooses the one of its neighbours and itself that comes first in an order drawn anew, and goes
+    where that one's choice lies. Edges then lead between the nodes arrived at, and those within one are gone. So few edges
+    are left after the first round, and all rounds together read little more than that one, however long a chain is.
     """
-    both = stored(edges.union(edges.select("b", "a")), "edges")
-    first = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
-    labels = stored(first.select("node", F.least("node", "label").alias("label"), F.lit(True).alias("moved")), "labels")
-    while not labels.filter("moved").isEmpty():
-        near = both.join(labels.select(F.col("node").alias("b"), "label"), "b").select(F.col("a").alias("node"), "label", F.lit(None).alias("old"))
-        lower = labels.select("node", "label", F.col("label").alias("old")).union(near).groupBy("node").agg(
-            F.min("label").alias("label"), F.min("old").alias("old"))
-        above = labels.select(F.col("node").alias("label"), F.col("label").alias("above"))
-        lowest = F.least("label", "above")
-        labels = stored(lower.join(above, "label").select(
-            "node", lowest.alias("label"), (lowest != F.col("old")).alias("moved")), "labels")
-    return labels.select("node", "label")
+    left, steps = stored(edges.distinct(), "edges"), []
+    while not steps or not left.isEmpty():
+        place = F.lit(len(steps))
+        chosen = left.union(left.select("b", "a")).groupBy(F.col("a").alias("node")).agg(
+            F.min_by("b", F.xxhash64("b", place)).alias("first"), F.min(F.xxhash64("b", place)).alias("place"))
+        stays = F.xxhash64("node", place) <= F.col("place")
+        near = chosen.select("node", F.when(stays, F.col("node")).otherwise(F.col("first")).alias("label"))
+        beyond = near.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        steps.append(stored(near.join(beyond, "label").select("node", F.col("next").alias("label")), "steps"))
+        for side in ("a", "b"):
+            left = left.join(steps[-1].withColumnRenamed("node", side), side).drop(side).withColumnRenamed("label", side)
+        left = stored(left.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
+    ends = steps.pop()
+    while steps:
+        later = ends.select(F.col("node").alias("label"), F.col("label").alias("end"))
+        ends = steps.pop().join(later, "label", "left").select("node", F.coalesce("end", "label").alias("label"))
+    ends = stored(ends, "ends")
+    smallest = ends.groupBy("label").agg(F.min("node").alias("smallest"))
+    return stored(ends.join(smallest, "label").select("node", F.col("smallest").alias("label")), "labels")

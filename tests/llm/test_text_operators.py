@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from landfall.llm import (decontamination, languages, licenses, lines, mixing, near_duplicates, quality, sampling, secrets,
+from landfall.llm import (components, decontamination, languages, licenses, lines, mixing, near_duplicates, quality, sampling, secrets,
                           toxicity, urls)
 
 SCHEMA = "doc_id long, text string, lang string, source string, quality string, mix string"
@@ -139,6 +139,24 @@ def test_small_crowd_is_compared_without_dividing_it(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == all_pairs(texts, 4, 85)
 
 
+def test_search_for_components_reads_fewer_edges_each_round(spark, monkeypatch):
+    """A long chain, a star and a single edge: links inside what is already one group are not read again."""
+    write, read = components.stored, []
+
+    def counted(df, name):
+        out = write(df, name)
+        if name == "edges":
+            read.append(out.count())
+        return out
+
+    monkeypatch.setattr(components, "stored", counted)
+    edges = [(i, i + 1) for i in range(300)] + [(700, i) for i in range(500, 700)] + [(901, 900)]
+    rows = components.connected(spark.createDataFrame(edges, "a long, b long")).collect()
+    expected = {**dict.fromkeys(range(301), 0), **dict.fromkeys(range(500, 701), 500), 900: 900, 901: 900}
+    assert len(rows) == len(expected) and {r["node"]: r["label"] for r in rows} == expected
+    assert read[-1] == 0 and sum(read) < 2 * len(edges)
+
+
 def test_long_near_duplicates_link_across_signature_lengths(spark):
     """Signatures double at 1,024 n-grams; documents on both sides of such a step are still compared rightly."""
     numbers = [str(i) for i in range(5000)]
